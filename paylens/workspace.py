@@ -57,7 +57,7 @@ class Workspace:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
     def save(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
         """Create or replace a managed table from a query and return a reader of it."""
