@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from paylens.layouts import COLUMNS, FILE_PATTERNS, PAYMENT_TABLES, TYPED, field_count
 
-# One CSV field after the start of the line or a comma: a quoted value (doubled quotes inside,
-# possibly left open to the end of the line) or a run of characters up to the next comma.
-# Possessive quantifiers keep the regex engine from backtracking on long quoted text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+(?:"|$)|[^,]*)'
+# One CSV field after its separating comma: a quoted value (doubled quotes inside, possibly left
+# open to the end of the line) or a run of characters up to the next comma. Lines are read with a
+# comma in front, so every field, the first and empty ones included, starts with its own comma and
+# no match is empty. Possessive quantifiers keep the regex engine from backtracking on long text.
+CSV_FIELD = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*)'
 QUOTED_BODY = r'^"((?:[^"]++|"")*+)"?$'
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -81,7 +82,7 @@ def plain_decimal(text: Column, precision: int, scale: int) -> Column:
 def csv_tokens(line: Column | str = "line") -> Column:
     """Quote-aware raw tokens of a line, quotes still in place; an empty line has one token."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.when(c == F.lit(""), F.array(F.lit(""))).otherwise(F.regexp_extract_all(c, F.lit(CSV_FIELD), 1))
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD), 1)
 
 
 def csv_value(token: Column) -> Column:
