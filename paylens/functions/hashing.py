@@ -1,83 +1,112 @@
 """Hash encoders that turn categorical text into numeric model features.
 
-Both hashes run over the UTF-8 bytes of the text and are written as Spark SQL expressions, so
-they execute inside the JVM next to the scan with no Python worker involved. Each string is
-re-read as ISO-8859-1, which maps every UTF-8 byte to one character whose code is the byte value;
-the fold then walks those characters.
+Both hashes run over the UTF-8 bytes of the text:
 
 * ``poly31``: start at 0 and, for each byte read as signed (-128..127), ``h = h*31 + b`` wrapped to
-  a signed 32-bit integer. The fold keeps ``h`` modulo 2^32 in a bigint so ANSI overflow checks
-  never fire, and reads it back as signed at the end.
-* ``fnv1a64``: 64-bit FNV-1a (offset basis 0xcbf29ce484222325, prime 2^40 + 435), read as signed.
-  A 64-bit product does not fit a bigint, so the state is two 32-bit halves ``hi`` and ``lo``.
-  With ``x = lo XOR b``: ``lo' = x*435 mod 2^32`` and
-  ``hi' = (hi*435 + (x*435 >> 32) + (x << 8)) mod 2^32``.
-
-``scaled`` divides the absolute hash by 1e19, taking the absolute value as a double so that the
-smallest integer does not overflow.
+  a signed 32-bit integer. NULL text hashes to 0.
+* ``fnv1a64``: 64-bit FNV-1a, ``h = (h XOR b) * prime`` from the offset basis, read as signed.
+  NULL text stays NULL.
+
+Spark has neither, so they are Arrow UDFs that work on a whole Arrow batch at once with NumPy:
+the strings' bytes are one buffer with offsets, so ``poly31`` is a weighted sum per string
+(weights are powers of 31 modulo 2^32, summed with ``reduceat``) and ``fnv1a64`` is one pass per
+byte position over the strings still that long. No Python runs per row, and only the one column
+being hashed is sent to the Python worker.
+
+``scaled`` turns a hash into a feature: ``|h| / 1e19`` as a double, the absolute value taken in
+double precision so that the smallest integer does not overflow.
 """
 
 from __future__ import annotations
 
+import functools
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_32 = 4294967296
-TWO_31 = 2147483648
-# FNV-1a 64-bit offset basis 0xcbf29ce484222325, split into its high and low 32-bit halves.
-FNV_OFFSET_HI = 0xCBF29CE4
-FNV_OFFSET_LO = 0x84222325
-# The FNV 64-bit prime is 2^40 + 435.
-FNV_PRIME_LOW = 435
+# The UDFs carry this module's code to the executors, so Python workers need no installed copy
+# of the package, only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# FNV-1a 64-bit offset basis and prime.
+FNV_OFFSET = np.uint64(0xCBF29CE484222325)
+FNV_PRIME = np.uint64(0x100000001B3)
 SCALE_DIVISOR = 1e19
 
 
-def _byte_codes(sql_text: str) -> str:
-    """SQL array of the unsigned UTF-8 byte values of a text expression."""
-    return (
-        f"transform(filter(split(decode(encode({sql_text}, 'UTF-8'), 'ISO-8859-1'), ''), c -> c != ''), "
-        "c -> ascii(c))"
-    )
+def _bytes_of(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Offsets (n+1), lengths (n) and the byte buffer of a string array, NULLs as empty."""
+    binary = arr.cast(pa.large_binary())
+    n = len(binary)
+    bufs = binary.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int64)[binary.offset : binary.offset + n + 1]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, dtype=np.uint8)
+    return offsets, np.diff(offsets), data
+
+
+def poly31_array(arr: pa.Array) -> np.ndarray:
+    """Signed 32-bit polynomial hash of each string of an Arrow array; NULL gives 0."""
+    offsets, lens, data = _bytes_of(arr)
+    out = np.zeros(len(lens), dtype=np.uint32)
+    filled = lens > 0
+    if filled.any():
+        first, last = int(offsets[0]), int(offsets[-1])
+        signed = data[first:last].view(np.int8).astype(np.int64).astype(np.uint32)
+        powers = np.concatenate(([1], np.cumprod(np.full(int(lens.max()), 31, dtype=np.uint32), dtype=np.uint32)))
+        ends = np.repeat(offsets[1:] - first, lens)
+        weights = powers[ends - 1 - np.arange(last - first)]
+        out[filled] = np.add.reduceat(signed * weights, (offsets[:-1] - first)[filled], dtype=np.uint32)
+    return out.view(np.int32)
+
+
+def fnv1a64_array(arr: pa.Array) -> np.ndarray:
+    """Signed 64-bit FNV-1a hash of each string of an Arrow array (NULL rows are left to the caller)."""
+    offsets, lens, data = _bytes_of(arr)
+    order = np.argsort(-lens, kind="stable")
+    sorted_lens, starts = lens[order], offsets[:-1][order]
+    h = np.full(len(lens), FNV_OFFSET, dtype=np.uint64)
+    neg = -sorted_lens
+    with np.errstate(over="ignore"):
+        for k in range(int(lens.max()) if len(lens) else 0):
+            m = int(np.searchsorted(neg, -k, side="left"))
+            h[:m] = (h[:m] ^ data[starts[:m] + k].astype(np.uint64)) * FNV_PRIME
+    out = np.empty(len(lens), dtype=np.uint64)
+    out[order] = h
+    return out.view(np.int64)
 
 
-def poly31_sql(sql_text: str) -> str:
-    """SQL for the signed 32-bit polynomial hash (base 31) of the UTF-8 bytes; NULL hashes to 0."""
-    return (
-        f"CASE WHEN ({sql_text}) IS NULL THEN 0 ELSE CAST(aggregate({_byte_codes(sql_text)}, 0L, "
-        f"(h, b) -> pmod(h * 31 + IF(b >= 128, b - 256, b), {TWO_32}L), "
-        f"h -> IF(h >= {TWO_31}L, h - {TWO_32}L, h)) AS INT) END"
-    )
+def _poly31_batch(text: pa.Array) -> pa.Array:
+    return pa.array(poly31_array(text), type=pa.int32())
 
 
-def fnv1a64_sql(sql_text: str) -> str:
-    """SQL for the signed 64-bit FNV-1a hash of the UTF-8 bytes; NULL stays NULL."""
-    step = (
-        "(s, b) -> named_struct("
-        f"'hi', pmod(s.hi * {FNV_PRIME_LOW} + shiftright((s.lo ^ b) * {FNV_PRIME_LOW}, 32)"
-        f" + shiftleft(s.lo ^ b, 8), {TWO_32}L), "
-        f"'lo', pmod((s.lo ^ b) * {FNV_PRIME_LOW}, {TWO_32}L))"
-    )
-    finish = f"s -> IF(s.hi >= {TWO_31}L, s.hi - {TWO_32}L, s.hi) * {TWO_32}L + s.lo"
-    return (
-        f"CASE WHEN ({sql_text}) IS NULL THEN NULL ELSE aggregate({_byte_codes(sql_text)}, "
-        f"named_struct('hi', {FNV_OFFSET_HI}L, 'lo', {FNV_OFFSET_LO}L), {step}, {finish}) END"
-    )
+def _fnv1a64_batch(text: pa.Array) -> pa.Array:
+    return pa.array(fnv1a64_array(text), type=pa.int64(), mask=np.asarray(text.is_null()))
 
 
-def _as_sql(col: Column | str) -> str:
-    if isinstance(col, str):
-        return f"`{col}`"
-    raise TypeError("hash encoders take a column name; use the *_sql helpers for expressions")
+@functools.cache
+def _udf(kind: str):
+    """The Arrow UDF of one hash, made on first use (a Spark session must exist by then)."""
+    if kind == "poly31":
+        return F.arrow_udf(_poly31_batch, "int")
+    return F.arrow_udf(_fnv1a64_batch, "long")
 
 
-def poly31(col: str) -> Column:
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def poly31(col: Column | str) -> Column:
     """Signed 32-bit polynomial hash of a text column (int), 0 for NULL."""
-    return F.expr(poly31_sql(_as_sql(col)))
+    return _udf("poly31")(_col(col).cast("string"))
 
 
-def fnv1a64(col: str) -> Column:
+def fnv1a64(col: Column | str) -> Column:
     """Signed 64-bit FNV-1a hash of a text column (bigint), NULL for NULL."""
-    return F.expr(fnv1a64_sql(_as_sql(col)))
+    return _udf("fnv1a64")(_col(col).cast("string"))
 
 
 def scaled(hash_col: Column) -> Column:
@@ -85,21 +114,11 @@ def scaled(hash_col: Column) -> Column:
     return F.abs(hash_col.cast("double")) / F.lit(SCALE_DIVISOR)
 
 
-def encode32(col: str) -> Column:
+def encode32(col: Column | str) -> Column:
     """Scaled 32-bit feature code of a text column: ``|poly31(x)| / 1e19``; NULL text gives 0."""
     return scaled(poly31(col))
 
 
-def encode64(col: str) -> Column:
+def encode64(col: Column | str) -> Column:
     """Scaled 64-bit feature code of a text column: ``|fnv1a64(x)| / 1e19``; NULL stays NULL."""
     return scaled(fnv1a64(col))
-
-
-def encode32_expr(sql_text: str) -> Column:
-    """Scaled 32-bit code of an arbitrary SQL text expression, such as a substring."""
-    return scaled(F.expr(poly31_sql(sql_text)))
-
-
-def encode64_expr(sql_text: str) -> Column:
-    """Scaled 64-bit code of an arbitrary SQL text expression."""
-    return scaled(F.expr(fnv1a64_sql(sql_text)))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import RAW_NEGATIVE, dispute_label, whole_dollars
-from paylens.functions.hashing import encode32, encode32_expr, encode64, encode64_expr, fnv1a64, poly31, scaled
+from paylens.functions.hashing import encode32, encode64, fnv1a64, poly31, scaled
 from paylens.layouts import AMOUNT, GENERAL, PHYSICIAN_ID
 from paylens.sources.release import lines_of, plain_decimal, raw_field, raw_fields
 from paylens.sources.tables import LINES, read_table
@@ -59,8 +59,8 @@ def payment_features(general: DataFrame, keep: tuple[str, ...] = ("record_id",))
         encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
         dispute_label().alias(LABEL),
         encode32("recipient_state").alias("bundesland"),
-        encode32_expr("substring(recipient_zip_code, 1, 5)").alias("leistungsempfaenger_plz"),
-        encode32_expr("substring(date_of_payment, 1, 2)").alias("auszahlung_monat"),
+        encode32(F.expr("substring(recipient_zip_code, 1, 5)")).alias("leistungsempfaenger_plz"),
+        encode32(F.expr("substring(date_of_payment, 1, 2)")).alias("auszahlung_monat"),
         whole_dollars(AMOUNT).alias("auszahlung_euro"),
     )
 
@@ -75,7 +75,7 @@ def model_rows(general: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> Da
             encode32("covered_recipient_type").alias("krankenhaus_oder_arzt"),
             encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
             encode32("recipient_state").alias("bundesland"),
-            encode32_expr("substring(date_of_payment, 1, 2)").alias("auszahlung_monat"),
+            encode32(F.expr("substring(date_of_payment, 1, 2)")).alias("auszahlung_monat"),
             whole_dollars(AMOUNT).cast("double").alias("auszahlung_euro"),
             dispute_label().alias(LABEL),
         )
@@ -110,8 +110,8 @@ def raw_features(raw: DataFrame, amount: F.Column) -> DataFrame:
         encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
         dispute_label(negative=RAW_NEGATIVE).alias(LABEL),
         encode32("recipient_state").alias("bundesland"),
-        encode32_expr("substring(recipient_zip_code, 2, 5)").alias("leistungsempfaenger_plz"),
-        encode32_expr("substring(date_of_payment, 3)").alias("auszahlung_monat"),
+        encode32(F.expr("substring(recipient_zip_code, 2, 5)")).alias("leistungsempfaenger_plz"),
+        encode32(F.expr("substring(date_of_payment, 3)")).alias("auszahlung_monat"),
         amount.alias("auszahlung_euro"),
     )
 
@@ -155,8 +155,8 @@ def fnv_features(raw: DataFrame) -> DataFrame:
         encode64("associated_drug_or_biological_ndc_1").alias("drug"),
         dispute_label(negative=RAW_NEGATIVE).alias("disputed"),
         encode64("recipient_state").alias("state"),
-        encode64_expr("substring(recipient_zip_code, 2, 5)").alias("myzip"),
-        encode64_expr("substring(date_of_payment, 1, 3)").alias("pmtmonth"),
+        encode64(F.expr("substring(recipient_zip_code, 2, 5)")).alias("myzip"),
+        encode64(F.expr("substring(date_of_payment, 1, 3)")).alias("pmtmonth"),
         raw_amount().cast("float").alias("pmtdollars"),
     )
 
