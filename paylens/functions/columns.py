@@ -41,3 +41,30 @@ def payment_date(text: Column | str = "date_of_payment") -> Column:
 def payment_month(text: Column | str = "date_of_payment") -> Column:
     """``yyyy-MM`` of a valid payment date, NULL for an unreadable one."""
     return F.date_format(payment_date(text), "yyyy-MM")
+
+
+def zip5(zip_code: Column | str = "recipient_zip_code", quoted: bool = False) -> Column:
+    """Five ZIP characters: from the second character in quote-kept text (skipping the quote)."""
+    c = F.col(zip_code) if isinstance(zip_code, str) else zip_code
+    return F.substring(c, 2 if quoted else 1, 5)
+
+
+def date_tail(text: Column | str = "date_of_payment") -> Column:
+    """Everything from the third character on, the raw "month" text of quote-kept dates."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.substr(c, F.lit(3))
+
+
+def month_key(text: Column | str = "date_of_payment", quoted: bool = True) -> Column:
+    """The month part of a date: the first three characters (quote and month) of quote-kept
+    text, or the calendar month of a valid clean date."""
+    c = F.col(text) if isinstance(text, str) else text
+    if quoted:
+        return F.left(c, F.lit(3))
+    return F.month(payment_date(c)).cast("string")
+
+
+def amount_as_float(amount: Column | str = AMOUNT) -> Column:
+    """Amount through single precision (10.10 becomes 10.100000381...)."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return c.cast("float")

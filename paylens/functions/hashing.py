@@ -122,3 +122,9 @@ def encode32(col: Column | str) -> Column:
 def encode64(col: Column | str) -> Column:
     """Scaled 64-bit feature code of a text column: ``|fnv1a64(x)| / 1e19``; NULL stays NULL."""
     return scaled(fnv1a64(col))
+
+
+def encode_columns(df, cols: list[str], bits: int = 32):
+    """Replace text columns by their scaled 32-bit (``poly31``) or 64-bit (FNV-1a) codes."""
+    enc = encode32 if bits == 32 else encode64
+    return df.withColumns({c: enc(c) for c in cols})

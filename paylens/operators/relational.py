@@ -56,3 +56,14 @@ def preview(df: DataFrame, n: int = 3, order: Sequence[Column] | None = None) ->
 def cap_rows(df: DataFrame, n: int) -> DataFrame:
     """At most ``n`` rows; which rows is left open."""
     return df.limit(n)
+
+
+def sort_desc(df: DataFrame, by: str, tie: str) -> DataFrame:
+    """Full sort, largest first (NULL last), ties broken by ``tie`` ascending."""
+    return df.orderBy(F.col(by).desc_nulls_last(), F.col(tie).asc())
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Rows per raw value (NULL is a group), most frequent first."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.col("count").desc(), F.col(col).asc_nulls_last())

@@ -21,7 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import RAW_NEGATIVE, dispute_label, whole_dollars
+from paylens.functions.columns import (
+    RAW_NEGATIVE,
+    amount_as_float,
+    date_tail,
+    dispute_label,
+    month_key,
+    whole_dollars,
+    zip5,
+)
 from paylens.functions.hashing import encode32, encode64, fnv1a64, poly31, scaled
 from paylens.layouts import AMOUNT, GENERAL, PHYSICIAN_ID
 from paylens.sources.release import lines_of, plain_decimal, raw_field, raw_fields
@@ -59,8 +67,8 @@ def payment_features(general: DataFrame, keep: tuple[str, ...] = ("record_id",))
         encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
         dispute_label().alias(LABEL),
         encode32("recipient_state").alias("bundesland"),
-        encode32(F.expr("substring(recipient_zip_code, 1, 5)")).alias("leistungsempfaenger_plz"),
-        encode32(F.expr("substring(date_of_payment, 1, 2)")).alias("auszahlung_monat"),
+        encode32(zip5(quoted=False)).alias("leistungsempfaenger_plz"),
+        encode32(F.substring("date_of_payment", 1, 2)).alias("auszahlung_monat"),
         whole_dollars(AMOUNT).alias("auszahlung_euro"),
     )
 
@@ -75,7 +83,7 @@ def model_rows(general: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> Da
             encode32("covered_recipient_type").alias("krankenhaus_oder_arzt"),
             encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
             encode32("recipient_state").alias("bundesland"),
-            encode32(F.expr("substring(date_of_payment, 1, 2)")).alias("auszahlung_monat"),
+            encode32(F.substring("date_of_payment", 1, 2)).alias("auszahlung_monat"),
             whole_dollars(AMOUNT).cast("double").alias("auszahlung_euro"),
             dispute_label().alias(LABEL),
         )
@@ -110,8 +118,8 @@ def raw_features(raw: DataFrame, amount: F.Column) -> DataFrame:
         encode32("associated_drug_or_biological_ndc_1").alias("medikament"),
         dispute_label(negative=RAW_NEGATIVE).alias(LABEL),
         encode32("recipient_state").alias("bundesland"),
-        encode32(F.expr("substring(recipient_zip_code, 2, 5)")).alias("leistungsempfaenger_plz"),
-        encode32(F.expr("substring(date_of_payment, 3)")).alias("auszahlung_monat"),
+        encode32(zip5(quoted=True)).alias("leistungsempfaenger_plz"),
+        encode32(date_tail()).alias("auszahlung_monat"),
         amount.alias("auszahlung_euro"),
     )
 
@@ -141,7 +149,7 @@ def build_payment_features_capped(
     """Quote-blind feature table of at most ``cap`` lines, the amount through float into a double."""
     ws = workspace or Workspace.fresh(spark)
     raw = _capped(spark, raw_general_lines(read_table(spark, data_dir, LINES)), cap)
-    feats = raw_features(raw, raw_amount().cast("float").cast("double"))
+    feats = raw_features(raw, amount_as_float(raw_amount()).cast("double"))
     return ws.overwrite_into(feats, "abrechnungen_capped", "parquet")
 
 
@@ -155,9 +163,9 @@ def fnv_features(raw: DataFrame) -> DataFrame:
         encode64("associated_drug_or_biological_ndc_1").alias("drug"),
         dispute_label(negative=RAW_NEGATIVE).alias("disputed"),
         encode64("recipient_state").alias("state"),
-        encode64(F.expr("substring(recipient_zip_code, 2, 5)")).alias("myzip"),
-        encode64(F.expr("substring(date_of_payment, 1, 3)")).alias("pmtmonth"),
-        raw_amount().cast("float").alias("pmtdollars"),
+        encode64(zip5(quoted=True)).alias("myzip"),
+        encode64(month_key(quoted=True)).alias("pmtmonth"),
+        amount_as_float(raw_amount()).alias("pmtdollars"),
     )
 
 

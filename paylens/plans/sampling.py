@@ -7,7 +7,7 @@ repeatable as long as the scan splits the input the same way, which a re-run of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import dispute_label, whole_dollars
@@ -36,8 +36,18 @@ FROM general_payments ORDER BY record_id LIMIT 3
 """
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``."""
+def keyed_draw(key: str, seed: int) -> Column:
+    """A uniform draw in [0, 1) fixed by the seed and a row key: the first 8 hex digits of
+    ``md5("seed:key")`` over 2^32. Unlike ``rand``, it does not depend on how rows are split
+    into partitions, so the same key is drawn the same way in any job on any cluster."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
+    """Each row kept independently with probability ``fraction``; by key when one is given."""
+    if key:
+        return df.filter(keyed_draw(key, seed) < F.lit(fraction))
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
@@ -49,8 +59,16 @@ def sample_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rows(general, 0.01, SAMPLE_SEED)
 
 
-def downsample_class(df: DataFrame, label: str, fractions: dict[int, float], seed: int) -> DataFrame:
-    """Keep each row of a class with that class's probability."""
+def downsample_class(
+    df: DataFrame, label: str, fractions: dict[int, float], seed: int, key: str | None = None
+) -> DataFrame:
+    """Keep each row of a class with that class's probability; by key when one is given."""
+    if key:
+        share = None
+        for value, fraction in fractions.items():
+            cond = F.col(label) == F.lit(value)
+            share = F.when(cond, F.lit(fraction)) if share is None else share.when(cond, F.lit(fraction))
+        return df.filter(keyed_draw(key, seed) < share.otherwise(F.lit(0.0)))
     return df.sampleBy(label, fractions, seed)
 
 
@@ -62,9 +80,10 @@ def downsample_undisputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return downsample_class(general, LABEL, {0: 0.1, 1: 1.0}, SPLIT_SEED)
 
 
-def assign_split(df: DataFrame, seed: int, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``split``: 'train' with probability ``train_share``, else 'test', per row."""
-    return df.withColumn("split", F.when(F.rand(seed) < F.lit(train_share), "train").otherwise("test"))
+def assign_split(df: DataFrame, seed: int, train_share: float = TRAIN_SHARE, key: str | None = None) -> DataFrame:
+    """Add ``split``: 'train' with probability ``train_share``, else 'test', per row (or per key)."""
+    draw = keyed_draw(key, seed) if key else F.rand(seed)
+    return df.withColumn("split", F.when(draw < F.lit(train_share), "train").otherwise("test"))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
