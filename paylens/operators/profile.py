@@ -2,8 +2,8 @@
 
 Each profile is a single aggregation whose one wide result row is turned into one row per column
 with ``stack``; no job per column, and nothing but that one row reaches the Spark driver.
-Exact distinct counts stack ``(column, value)`` pairs and count groups, with partial
-aggregation before the shuffle, so a low-cardinality column costs a handful of rows per task.
+Exact distinct counts group ``(column index, value)`` pairs with partial aggregation before the
+shuffle, so a low-cardinality column costs a handful of rows per task.
 """
 
 from __future__ import annotations
@@ -70,16 +70,19 @@ def column_statistics(df: DataFrame) -> DataFrame:
 
     pairs = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v")) for f in fields])
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("c"), F.col(f"`{f.name}`").cast("string").alias("v"))
+                    for i, f in enumerate(fields)
+                ]
+            )
         ).alias("p")
-    ).select("p.column_name", "p.v")
-    distinct = (
-        pairs.filter(F.col("v").isNotNull())
-        .groupBy("column_name", "v")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    ).filter(F.col("p.v").isNotNull())
+    per_column = pairs.groupBy("p.c", "p.v").agg(F.lit(1).alias("one")).groupBy("c").agg(
+        F.count(F.lit(1)).alias("distinct_values")
     )
+    index = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i), F.lit(f.name))])
+    distinct = per_column.select(index[F.col("c")].alias("column_name"), "distinct_values")
     return basic.join(distinct, "column_name", "left").select(
         "column_name",
         "non_null",
