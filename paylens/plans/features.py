@@ -9,7 +9,8 @@ Four builds exist:
   text tables read them (quotes kept, the ZIP code read from its second character, the "month"
   from the third character of the date on).
 * ``build_payment_features_capped``: the raw build capped at 250,000 lines, amount through float.
-* ``build_payment_features_fnv``: English names, 64-bit FNV-1a codes, the quoted month prefix.
+* ``build_payment_features_fnv``: English names, 64-bit FNV-1a codes, the quoted month prefix,
+  capped at 100,000 lines.
 
 Every build is a single projection over a scan: no shuffle, so it scales with the number of
 tasks. The capped builds take their lines first and spread them over the cluster again before
@@ -125,8 +126,12 @@ def raw_features(raw: DataFrame, amount: F.Column) -> DataFrame:
 
 
 def _capped(spark: SparkSession, raw: DataFrame, cap: int) -> DataFrame:
-    """At most ``cap`` lines, spread over the cluster again for the per-row work."""
-    return raw.limit(cap).repartition(spark.sparkContext.defaultParallelism)
+    """The first ``cap`` lines by ``line_id``, spread over the cluster again for the per-row work.
+
+    Taking the lowest ids (a per-partition top-k, not a sort) makes the choice repeatable, so a
+    recomputed task after a lost executor selects exactly the same lines.
+    """
+    return raw.orderBy("line_id").limit(cap).repartition(spark.sparkContext.defaultParallelism, "line_id")
 
 
 def build_payment_features_raw(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -26,3 +26,22 @@ def test_reports_on_odd_rows(spark, odd):
     assert_same(reports.physician_exposure(spark, odd), odd, reports.PHYSICIAN_EXPOSURE_SQL, ordered=True)
     assert_same(reports.research_exceeds_general(spark, odd), odd, reports.RESEARCH_EXCEEDS_GENERAL_SQL, ordered=True)
     assert_same(reports.physician_payment_totals(spark, odd), odd, reports.PHYSICIAN_PAYMENT_TOTALS_SQL)
+
+
+def test_top_encoded_physicians_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from oracle import duck_rows
+    from test_features import enc, py_poly31
+
+    _, rows = duck_rows(odd, "SELECT physician_profile_id, trunc(total_amount_of_payment_usdollars) FROM general_payments")
+    sums = defaultdict(lambda: None)
+    for pid, amount in rows:
+        key = enc(py_poly31(pid))
+        if amount is not None:
+            sums[key] = (sums[key] or 0) + int(amount)
+        else:
+            sums.setdefault(key, None)
+    ranked = sorted(sums.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0), kv[0]))[:50]
+    got = [(r["arzt"], r["num"]) for r in reports.top_encoded_physicians(spark, odd).collect()]
+    assert got == ranked
