@@ -67,11 +67,14 @@ def _ownership_per_id(ownership: DataFrame) -> DataFrame:
     )
 
 
-def exposure(general: DataFrame, research: DataFrame, ownership: DataFrame, k: int = TOP) -> DataFrame:
+def exposure(
+    general: DataFrame, research: DataFrame, ownership: DataFrame, k: int = TOP, fanout: bool = True
+) -> DataFrame:
     """The three-way left-join totals per physician, from per-id aggregates, top k.
 
     For an id with general sum G over ng rows, research sum R over nr rows and invested sum O
     over no rows (a missing count taken as 1), the joined sums are G*nr*no, R*ng*no and O*ng*nr.
+    With ``fanout=False`` the true totals G, R and O are returned instead.
     """
     g = (
         general.filter(F.col(AMOUNT).isNotNull() & F.col(PHYSICIAN_ID).isNotNull() & (F.col(PHYSICIAN_ID) != ""))
@@ -84,6 +87,9 @@ def exposure(general: DataFrame, research: DataFrame, ownership: DataFrame, k: i
     o = _ownership_per_id(ownership)
     mr = F.greatest(F.coalesce(F.col("nr"), F.lit(0)), F.lit(1))
     mo = F.greatest(F.coalesce(F.col("no"), F.lit(0)), F.lit(1))
+    if not fanout:
+        mr = mo = F.lit(1)
+        g = g.withColumn("ng", F.lit(1))
     joined = g.join(r, PHYSICIAN_ID, "left").join(o, PHYSICIAN_ID, "left")
     out = joined.select(
         PHYSICIAN_ID,
