@@ -51,23 +51,14 @@ def column_statistics(df: DataFrame) -> DataFrame:
 
     Minimum and maximum use each column's own order (numeric for numbers, byte order for text)
     and are written as text; ``max_length`` is in characters, NULL for numeric columns.
+
+    One pass stacks ``(column index, value as text)`` pairs and counts rows per pair with partial
+    aggregation; per column, the groups then give the non-NULL count (sum of group sizes), the
+    exact distinct count (number of groups), and for text the byte-order minimum and maximum and
+    the longest value. Numeric columns take their minimum and maximum from one small numeric
+    aggregation, since text order is not numeric order.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(c).alias(f"non_null_{i}"),
-            _as_text(F.min(c), f.dataType).alias(f"min_value_{i}"),
-            _as_text(F.max(c), f.dataType).alias(f"max_value_{i}"),
-            (F.max(F.length(c)) if isinstance(f.dataType, StringType) else F.lit(None).cast("int")).alias(
-                f"max_length_{i}"
-            ),
-        ]
-    names = [f.name for f in fields]
-    cols = ["non_null", "min_value", "max_value", "max_length"]
-    basic = _stack(df.agg(*aggs), names, cols, cols)
-
     pairs = df.select(
         F.explode(
             F.array(
@@ -78,20 +69,44 @@ def column_statistics(df: DataFrame) -> DataFrame:
             )
         ).alias("p")
     ).filter(F.col("p.v").isNotNull())
-    per_column = pairs.groupBy("p.c", "p.v").agg(F.lit(1).alias("one")).groupBy("c").agg(
-        F.count(F.lit(1)).alias("distinct_values")
+    groups = pairs.groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = groups.groupBy("c").agg(
+        F.sum("n").cast("long").alias("non_null"),
+        F.count(F.lit(1)).cast("long").alias("distinct_values"),
+        F.min("v").alias("min_text"),
+        F.max("v").alias("max_text"),
+        F.max(F.length("v")).alias("max_text_length"),
     )
-    index = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(i), F.lit(f.name))])
-    distinct = per_column.select(index[F.col("c")].alias("column_name"), "distinct_values")
-    return basic.join(distinct, "column_name", "left").select(
-        "column_name",
-        "non_null",
+    numeric = [(i, f) for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)]
+    names = spark_map([(i, f.name) for i, f in enumerate(fields)])
+    is_numeric = F.col("c").isin([i for i, _ in numeric]) if numeric else F.lit(False)
+    out = per_column
+    if numeric:
+        ranges = df.agg(
+            *[x for i, f in numeric for x in (F.min(f"`{f.name}`").cast("string").alias(f"lo_{i}"), F.max(f"`{f.name}`").cast("string").alias(f"hi_{i}"))]
+        ).select(
+            F.explode(
+                F.array(*[F.struct(F.lit(i).alias("c"), F.col(f"lo_{i}").alias("lo"), F.col(f"hi_{i}").alias("hi")) for i, _ in numeric])
+            ).alias("r")
+        ).select("r.*")
+        out = per_column.join(F.broadcast(ranges), "c", "left")
+    else:
+        out = out.select("*", F.lit(None).cast("string").alias("lo"), F.lit(None).cast("string").alias("hi"))
+    everything = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("c"))
+    return everything.join(out, "c", "left").select(
+        names[F.col("c")].alias("column_name"),
+        F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
-        "min_value",
-        "max_value",
-        F.col("max_length").cast("int").alias("max_length"),
+        F.when(is_numeric, F.col("lo")).otherwise(F.col("min_text")).alias("min_value"),
+        F.when(is_numeric, F.col("hi")).otherwise(F.col("max_text")).alias("max_value"),
+        F.when(is_numeric, F.lit(None)).otherwise(F.col("max_text_length")).cast("int").alias("max_length"),
     )
 
 
+def spark_map(pairs: list[tuple[int, str]]) -> F.Column:
+    """A literal map column from column index to column name."""
+    return F.create_map(*[x for i, n in pairs for x in (F.lit(i), F.lit(n))])
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -38,20 +38,21 @@ def test_null_profile_counts_every_column(spark, odd):
 
 
 def test_column_statistics(spark, odd):
-    stats = {r["column_name"]: r for r in quality.column_statistics(spark, odd).collect()}
-    assert len(stats) == 75
-    _, rows = duck_rows(
-        odd,
-        "SELECT COUNT(physician_profile_id), COUNT(DISTINCT physician_profile_id), MIN(physician_profile_id),"
-        " MAX(physician_profile_id), MAX(length(physician_profile_id)),"
-        " CAST(MIN(total_amount_of_payment_usdollars) AS VARCHAR), CAST(MAX(total_amount_of_payment_usdollars) AS VARCHAR),"
-        " COUNT(DISTINCT total_amount_of_payment_usdollars) FROM general_payments",
-    )
-    n, d, mn, mx, ml, amin, amax, ad = rows[0]
-    s = stats["physician_profile_id"]
-    assert (s["non_null"], s["distinct_values"], s["min_value"], s["max_value"], s["max_length"]) == (n, d, mn, mx, ml)
-    a = stats["total_amount_of_payment_usdollars"]
-    assert (a["min_value"], a["max_value"], a["distinct_values"], a["max_length"]) == (amin, amax, ad, None)
+    from paylens import layouts
+
+    stats = {r["column_name"]: tuple(r)[1:] for r in quality.column_statistics(spark, odd).collect()}
+    assert list(stats) and len(stats) == 75
+    typed = layouts.TYPED[layouts.GENERAL]
+    parts = []
+    for c in layouts.GENERAL_COLUMNS:
+        length = "NULL" if c in typed else f"MAX(length({c}))"
+        parts.append(
+            f"SELECT '{c}', COUNT({c}), COUNT(DISTINCT {c}), CAST(MIN({c}) AS VARCHAR), CAST(MAX({c}) AS VARCHAR),"
+            f" {length} FROM general_payments"
+        )
+    _, rows = duck_rows(odd, " UNION ALL ".join(parts))
+    expected = {r[0]: tuple(r[1:]) for r in rows}
+    assert stats == expected
 
 
 def test_describe_tables(spark, sf0001):
