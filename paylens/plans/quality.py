@@ -6,7 +6,7 @@ count them so that reports and features can be trusted, and write their findings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import payment_date
@@ -106,11 +106,21 @@ def repeats(general: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_record(df: DataFrame) -> DataFrame:
+    """One row of each ``record_id``.
+
+    A window per record id holds only that record's copies, so this is one shuffle and one sort;
+    ``dropDuplicates`` would aggregate ``first`` of every wide text column in two sort passes.
+    """
+    w = Window.partitionBy("record_id").orderBy(F.lit(0))
+    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+
+
 def repeated_payment_records(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """List repeated general payment records; also write a copy holding one row per record."""
     ws = workspace or Workspace.fresh(spark)
     general = read_table(spark, data_dir, GENERAL)
-    ws.save(general.dropDuplicates(["record_id"]), "general_payments_unique")
+    ws.save(one_row_per_record(general), "general_payments_unique")
     return repeats(general)
 
 

@@ -94,3 +94,14 @@ def test_train_test_split_is_a_partition(spark, odd):
     assert len(rows) == m
     train = sum(1 for r in rows if r["split"] == "train")
     assert abs(train - 0.7 * m) <= _bound(0.7, m)
+
+
+def test_unique_copy_holds_one_row_per_record(spark, odd):
+    from paylens.workspace import Workspace
+
+    ws = Workspace.fresh(spark)
+    quality.repeated_payment_records(spark, odd, ws).collect()
+    unique = ws.table("general_payments_unique")
+    (ids,), = duck_rows(odd, "SELECT COUNT(DISTINCT record_id) FROM general_payments")[1]
+    assert unique.count() == ids == unique.select("record_id").distinct().count()
+    assert unique.columns == quality.read_table(spark, odd, "general_payments").columns
