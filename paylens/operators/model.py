@@ -48,8 +48,16 @@ def with_label_text(rows: DataFrame, label: str) -> DataFrame:
 
 
 def fit(rows: DataFrame, features: Sequence[str], label: str, max_iter: int = 10, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the pipeline on rows holding ``features`` and an integer 0/1 ``label``."""
-    model = dispute_pipeline(features, max_iter, reg_param).fit(with_label_text(rows, label))
+    """Fit the pipeline on rows holding ``features`` and an integer 0/1 ``label``.
+
+    The training rows are kept in executor memory (spilling to disk) while the indexer and the
+    solver pass over them, so their features are computed once per fit, not once per pass.
+    """
+    training = with_label_text(rows, label).persist()
+    try:
+        model = dispute_pipeline(features, max_iter, reg_param).fit(training)
+    finally:
+        training.unpersist()
     if len(model.stages[0].labelsArray[0]) < 2:
         raise OneClassError("training rows hold one class only")
     return model

@@ -136,7 +136,11 @@ def dispute_model_experiment(
 ) -> DataFrame:
     """One experiment: split 70/30, fit, evaluate on test rows, log the run, save the model."""
     ws = workspace or Workspace.fresh(spark)
-    model, record = run_experiment(_rows(spark, data_dir), max_iter, reg_param, seed)
+    rows = _rows(spark, data_dir).persist()
+    try:
+        model, record = run_experiment(rows, max_iter, reg_param, seed)
+    finally:
+        rows.unpersist()
     run = spark.createDataFrame([tuple(record.values())], RUN_SCHEMA)
     _log_runs(ws, run.select(F.lit(None).cast("long").alias("run_id"), "*"))
     model.write().overwrite().save(ws.path(MODEL_DIR))
