@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same stored tables."""
+"""Compare a Spark result with DuckDB running the same question in SQL over the same stored tables."""
 
 from __future__ import annotations
 

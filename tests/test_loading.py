@@ -9,7 +9,7 @@ from paylens.workspace import Workspace
 
 
 def split_csv(line):
-    """Reference reading of one line: quotes group commas, doubled quotes are literal, an open
+    """Plain-Python reading of one line: quotes group commas, doubled quotes are literal, an open
     quote runs to the end of the line, empty values are None."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -77,7 +77,7 @@ def _expected(folder):
     return out
 
 
-def test_quarantine_matches_reference_reader(spark, odd):
+def test_quarantine_matches_plain_python_reader(spark, odd):
     expected = {
         (lid, name, num, len(f), layouts.field_count(t))
         for lid, name, num, t, f in _expected(odd)
