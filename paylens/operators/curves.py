@@ -40,7 +40,9 @@ def cumulative_points(scored: DataFrame, group: str, score: str, label: str) ->
     ``tp_before``, ``fp_before``, ``P``, ``N``. Groups lacking either class are dropped.
     """
     counts = threshold_counts(scored, group, score, label)
-    run = running_totals(counts, [group], score, ["pos", "neg", "one"], descending=True)
+    run = running_totals(
+        counts, [group], score, ["pos", "neg", "one"], descending=True, sample_from=scored.select(score).dropna()
+    )
     return run.select(
         group,
         F.col(score).alias("threshold"),

@@ -47,15 +47,21 @@ def running_totals(
     sums: Sequence[str],
     descending: bool = False,
     ranges: int = DEFAULT_RANGES,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``before_<s>`` and ``total_<s>`` for each column ``s`` in ``sums``.
 
     ``df`` holds one row per ``(keys, order)`` value with non-NULL ``order``. ``before_<s>`` sums
     ``s`` over the rows of the same key that come strictly earlier in the order (ascending, or
     descending when asked); ``total_<s>`` sums it over the whole key.
+
+    The range boundaries are quantiles of ``order`` in ``df``, or in ``sample_from`` when given:
+    typically the raw rows that ``df`` aggregates, whose quantiles cost one scan instead of a
+    second evaluation of the aggregation. Boundaries only balance the work; results are exact
+    whatever they are.
     """
     keys = list(keys)
-    boundaries = range_boundaries(df, order, ranges)
+    boundaries = range_boundaries(df if sample_from is None else sample_from, order, ranges)
     part = range_index(F.col(order), boundaries)
     if descending:
         part = F.lit(len(boundaries)) - part

@@ -137,12 +137,11 @@ def exceeds(general: DataFrame, research: DataFrame, ownership: DataFrame, k: in
     r = research.filter(F.col(PHYSICIAN_ID).isNotNull() & F.col(AMOUNT).isNotNull()).select(
         PHYSICIAN_ID, F.col(AMOUNT).alias("amount"), F.lit(0).alias("ng"), F.lit(1).alias("nr")
     )
-    counts = (
-        g.unionByName(r)
-        .groupBy(PHYSICIAN_ID, "amount")
-        .agg(F.sum("ng").cast("long").alias("ng"), F.sum("nr").cast("long").alias("nr"))
+    rows = g.unionByName(r)
+    counts = rows.groupBy(PHYSICIAN_ID, "amount").agg(
+        F.sum("ng").cast("long").alias("ng"), F.sum("nr").cast("long").alias("nr")
     )
-    ranked = running_totals(counts, [PHYSICIAN_ID], "amount", ["ng", "nr"])
+    ranked = running_totals(counts, [PHYSICIAN_ID], "amount", ["ng", "nr"], sample_from=rows.select("amount"))
     above = F.col("total_nr") - F.col("before_nr") - F.col("nr")
     below = F.col("before_ng")
     per_id = (
