@@ -2,7 +2,7 @@
 
 The dispute model sees payments as numeric features: categorical text is hashed and scaled
 (``|h| / 1e19``), the label is the exact-match dispute rule and the amount is in whole dollars.
-Four builds exist:
+The builds:
 
 * ``build_payment_features``: from the clean typed table, one row per payment, ``record_id`` kept.
 * ``build_payment_features_raw`` / ``_orc``: from quote-blind release lines, as plain delimited
