@@ -19,7 +19,6 @@ double precision so that the smallest integer does not overflow.
 
 from __future__ import annotations
 
-import functools
 import sys
 
 import numpy as np
@@ -87,9 +86,8 @@ def _fnv1a64_batch(text: pa.Array) -> pa.Array:
     return pa.array(fnv1a64_array(text), type=pa.int64(), mask=np.asarray(text.is_null()))
 
 
-@functools.cache
 def _udf(kind: str):
-    """The Arrow UDF of one hash, made on first use (a Spark session must exist by then)."""
+    """The Arrow UDF of one hash, made when a column uses it, so it binds to the current session."""
     if kind == "poly31":
         return F.arrow_udf(_poly31_batch, "int")
     return F.arrow_udf(_fnv1a64_batch, "long")

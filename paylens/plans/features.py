@@ -131,7 +131,8 @@ def _capped(spark: SparkSession, raw: DataFrame, cap: int) -> DataFrame:
     Taking the lowest ids (a per-partition top-k, not a sort) makes the choice repeatable, so a
     recomputed task after a lost executor selects exactly the same lines.
     """
-    return raw.orderBy("line_id").limit(cap).repartition(spark.sparkContext.defaultParallelism, "line_id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return raw.orderBy("line_id").limit(cap).repartition(parts, "line_id")
 
 
 def build_payment_features_raw(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

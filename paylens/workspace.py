@@ -23,13 +23,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if it has none yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
-
-
 class Workspace:
     """A shared output folder and the catalog database that names the tables in it."""
 
