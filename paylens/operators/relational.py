@@ -38,6 +38,16 @@ def filter_not_blank(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNotNull() & (F.col(col) != F.lit("")))
 
 
+def filter_exceeds(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Rows where ``a`` is present and strictly greater than ``b`` (NULL on either side drops)."""
+    return df.filter(F.col(a).isNotNull() & (F.col(a) > F.col(b)))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``rows``: the number of rows, from one aggregation."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def complete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with NULL or NaN in any (or any listed) column."""
     return df.dropna(how="any", subset=list(subset) if subset else None)
