@@ -6,7 +6,7 @@ count them so that reports and features can be trusted, and write their findings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import payment_date
@@ -109,11 +109,11 @@ def repeats(general: DataFrame) -> DataFrame:
 def one_row_per_record(df: DataFrame) -> DataFrame:
     """One row of each ``record_id``.
 
-    A window per record id holds only that record's copies, so this is one shuffle and one sort;
-    ``dropDuplicates`` would aggregate ``first`` of every wide text column in two sort passes.
+    De-duplication aggregates map-side first, so every task sends at most one row per record id
+    into the shuffle: a record delivered in a huge number of copies costs one row per task, not
+    one task holding all its copies (which a window per record id would need).
     """
-    w = Window.partitionBy("record_id").orderBy(F.lit(0))
-    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return df.dropDuplicates(["record_id"])
 
 
 def repeated_payment_records(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

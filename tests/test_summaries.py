@@ -105,3 +105,15 @@ def test_unique_copy_holds_one_row_per_record(spark, odd):
     (ids,), = duck_rows(odd, "SELECT COUNT(DISTINCT record_id) FROM general_payments")[1]
     assert unique.count() == ids == unique.select("record_id").distinct().count()
     assert unique.columns == quality.read_table(spark, odd, "general_payments").columns
+
+
+def test_one_hot_record_collapses(spark):
+    from paylens.plans.quality import one_row_per_record, repeats
+
+    # Made-up rows: one record arrives in most of the copies, in many partitions.
+    rows = [("hot", "x")] * 3000 + [(f"r{i}", "y") for i in range(200)] + [("odd", "a"), ("odd", "b")]
+    df = spark.createDataFrame(rows, "record_id string, v string").repartition(8)
+    unique = one_row_per_record(df)
+    assert unique.count() == 202 and unique.filter("record_id = 'hot'").count() == 1
+    got = {r["record_id"]: (r["copies"], r["identical"]) for r in repeats(df).collect()}
+    assert got == {"hot": (3000, True), "odd": (2, False)}
