@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 
 def _stack(df: DataFrame, names: list[str], value_cols: list[str], out_names: list[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 from collections import Counter
 
-import pytest
 
 from oracle import assert_same, duck_rows
 from paylens import layouts
