@@ -237,6 +237,21 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types_and_counts(payment_features(read_table(spark, data_dir, GENERAL)))
 
 
+# Hashed features encode NULL text as 0, so they are present on every row.
+COLUMN_INFO_SQL = """
+SELECT 'record_id' AS column_name, 'string' AS data_type, COUNT(record_id) AS non_null FROM general_payments
+UNION ALL SELECT 'arzt', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'fachgebiet', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'krankenhaus_oder_arzt', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'medikament', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'strittig', 'int', COUNT(*) FROM general_payments
+UNION ALL SELECT 'bundesland', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'leistungsempfaenger_plz', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'auszahlung_monat', 'double', COUNT(*) FROM general_payments
+UNION ALL SELECT 'auszahlung_euro', 'int', COUNT(total_amount_of_payment_usdollars) FROM general_payments
+"""
+
+
 def complete_rows_of(general: DataFrame) -> DataFrame:
     """Payments whose features are all present: hashed features are never NULL, so an amount suffices."""
     return general.filter(F.col(AMOUNT).isNotNull()).select(

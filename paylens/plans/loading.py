@@ -103,6 +103,38 @@ FROM l
 """
 
 
+# Quote-aware field counts of record lines in SQL: every field starts with its comma once the
+# line is read with a comma in front.
+_FIELD_COUNTS_SQL = """
+WITH routed AS (
+  SELECT line_id, file_name, line_number, line,
+         CASE WHEN regexp_full_match(file_name, 'OP_DTL_GNRL_P.*\\.csv') THEN 'general_payments'
+              WHEN regexp_full_match(file_name, 'OP_DTL_RSRCH_P.*\\.csv') THEN 'research_payments'
+              WHEN regexp_full_match(file_name, '.*OWNRSHP_.*\\.csv') THEN 'ownership_interests' END AS target
+  FROM payment_file_lines),
+counted AS (
+  SELECT line_id, file_name, line_number, target,
+         CAST(len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*(?:"|$)|[^,]*)', 1)) AS INTEGER) AS field_count,
+         CAST(CASE target WHEN 'general_payments' THEN 75 WHEN 'research_payments' THEN 176
+                          WHEN 'ownership_interests' THEN 29 END AS INTEGER) AS expected_count
+  FROM routed WHERE target IS NOT NULL AND line_number <> 1)
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = _FIELD_COUNTS_SQL + """
+SELECT line_id, file_name, line_number, field_count, expected_count FROM counted
+WHERE field_count <> expected_count
+"""
+
+LOAD_RELEASE_CLEAN_SQL = _FIELD_COUNTS_SQL + """
+SELECT t.table_name,
+       COUNT(c.line_id) FILTER (WHERE c.field_count = c.expected_count) AS loaded,
+       COUNT(c.line_id) FILTER (WHERE c.field_count <> c.expected_count) AS rejected
+FROM (VALUES ('general_payments'), ('research_payments'), ('ownership_interests')) AS t(table_name)
+LEFT JOIN counted c ON c.target = t.table_name
+GROUP BY t.table_name
+"""
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """Record lines (headers excluded) whose quote-aware field count differs from the layout's."""
     return parsed.filter(~F.col("is_header") & (F.col("field_count") != F.col("expected_count")))

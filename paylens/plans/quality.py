@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import payment_date
-from paylens.layouts import AMOUNT, DISPUTE_FLAG, GENERAL, PAYMENT_TABLES, PHYSICIAN_ID
+from paylens.layouts import AMOUNT, DISPUTE_FLAG, GENERAL, GENERAL_COLUMNS, PAYMENT_TABLES, PHYSICIAN_ID, TYPED
 from paylens.operators import profile
 from paylens.sources.tables import read_table, register_external
 from paylens.workspace import Workspace
@@ -131,6 +131,15 @@ GROUP BY record_id HAVING COUNT(*) > 1
 """
 
 
+def _per_column_sql(template: str) -> str:
+    return "\nUNION ALL ".join(template.format(c=c) for c in GENERAL_COLUMNS)
+
+
+NULL_PROFILE_SQL = _per_column_sql(
+    "SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS nulls FROM general_payments"
+)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL values per column of general payments, in one pass."""
     return profile.null_counts(read_table(spark, data_dir, GENERAL))
@@ -148,6 +157,15 @@ def column_statistics(spark: SparkSession, data_dir: str, workspace: Workspace |
     return profile.column_statistics(ws.table(GENERAL))
 
 
+COLUMN_STATISTICS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null, COUNT(DISTINCT {c}) AS distinct_values, "
+    f"CAST(MIN({c}) AS VARCHAR) AS min_value, CAST(MAX({c}) AS VARCHAR) AS max_value, "
+    + ("CAST(NULL AS INTEGER)" if c in TYPED[GENERAL] else f"CAST(MAX(length({c})) AS INTEGER)")
+    + " AS max_length FROM general_payments"
+    for c in GENERAL_COLUMNS
+)
+
+
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of every column of the three stored payment tables."""
     rows = []

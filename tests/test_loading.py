@@ -114,3 +114,8 @@ def test_release_to_reports(spark, sf001):
     # A rerun replaces earlier outputs.
     again = {r["report"]: r["rows"] for r in loading.release_to_reports(spark, sf001, ws).collect()}
     assert again == sizes
+
+
+def test_quarantine_and_counts_match_sql(spark, odd):
+    assert_same(loading.quarantine_malformed_lines(spark, odd), odd, loading.QUARANTINE_MALFORMED_LINES_SQL)
+    assert_same(loading.load_release_clean(spark, odd), odd, loading.LOAD_RELEASE_CLEAN_SQL)

@@ -117,3 +117,9 @@ def test_one_hot_record_collapses(spark):
     assert unique.count() == 202 and unique.filter("record_id = 'hot'").count() == 1
     got = {r["record_id"]: (r["copies"], r["identical"]) for r in repeats(df).collect()}
     assert got == {"hot": (3000, True), "odd": (2, False)}
+
+
+def test_profiles_match_sql(spark, odd):
+    assert_same(quality.null_profile(spark, odd), odd, quality.NULL_PROFILE_SQL)
+    assert_same(quality.column_statistics(spark, odd), odd, quality.COLUMN_STATISTICS_SQL)
+    assert_same(features.column_info(spark, odd), odd, features.COLUMN_INFO_SQL)
