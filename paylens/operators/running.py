@@ -48,6 +48,7 @@ def running_totals(
     descending: bool = False,
     ranges: int = DEFAULT_RANGES,
     sample_from: DataFrame | None = None,
+    combine: bool = False,
 ) -> DataFrame:
     """Add ``before_<s>`` and ``total_<s>`` for each column ``s`` in ``sums``.
 
@@ -59,6 +60,11 @@ def running_totals(
     typically the raw rows that ``df`` aggregates, whose quantiles cost one scan instead of a
     second evaluation of the aggregation. Boundaries only balance the work; results are exact
     whatever they are.
+
+    With ``combine``, ``df`` may repeat ``(keys, order)`` and the ``sums`` are added up per value
+    first. The rows are then shuffled once, by ``(keys, range)``, and the combining, the windows
+    and the per-range totals all run on that one partitioning. That suits rows whose values
+    rarely repeat, where combining before the shuffle would save little and cost a second one.
     """
     keys = list(keys)
     boundaries = range_boundaries(df if sample_from is None else sample_from, order, ranges)
@@ -66,6 +72,12 @@ def running_totals(
     if descending:
         part = F.lit(len(boundaries)) - part
     with_part = df.withColumn("_range", part)
+    if combine:
+        with_part = (
+            with_part.repartition(*keys, "_range")
+            .groupBy(*keys, "_range", order)
+            .agg(*[F.sum(s).alias(s) for s in sums])
+        )
 
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     inner = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +94,7 @@ def running_totals(
     )
     joined = within.join(offsets, on=[*keys, "_range"], how="inner")
     return joined.select(
-        *df.columns,
+        *(df.columns if not combine else [*keys, order, *sums]),
         *[(F.col(f"_in_{s}") + F.col(f"_off_{s}")).alias(f"before_{s}") for s in sums],
         *[F.col(f"total_{s}") for s in sums],
     )

@@ -8,9 +8,10 @@ their published figures are defined by it, but never form the joined rows:
 * ``physician_exposure`` aggregates each table per id first (sums and row counts) and joins the
   one-row-per-id aggregates; the joined sums are products of those figures.
 * ``research_exceeds_general`` needs, for each general amount, the number of research payments of
-  the same physician above it (and the reverse). It collapses both tables to counts per
-  ``(id, amount)`` and gets those numbers from running totals over amounts, split into amount
-  ranges so that a physician with a large share of all payments does not land in one task.
+  the same physician above it (and the reverse). Both tables' amounts are shuffled once by
+  ``(id, amount range)``, collapsed to counts per ``(id, amount)`` and turned into running totals
+  over amounts; the ranges cut at global amount quantiles keep a physician with a large share of
+  all payments from landing in one task.
 
 Both are exact and need no pair enumeration. Partial aggregation runs before every shuffle, so a
 physician with a tenth of all rows costs one pre-aggregated row per task. ``physician_payment_totals``
@@ -137,11 +138,8 @@ def exceeds(general: DataFrame, research: DataFrame, ownership: DataFrame, k: in
     r = research.filter(F.col(PHYSICIAN_ID).isNotNull() & F.col(AMOUNT).isNotNull()).select(
         PHYSICIAN_ID, F.col(AMOUNT).alias("amount"), F.lit(0).alias("ng"), F.lit(1).alias("nr")
     )
-    rows = g.unionByName(r)
-    counts = rows.groupBy(PHYSICIAN_ID, "amount").agg(
-        F.sum("ng").cast("long").alias("ng"), F.sum("nr").cast("long").alias("nr")
-    )
-    ranked = running_totals(counts, [PHYSICIAN_ID], "amount", ["ng", "nr"], sample_from=rows.select("amount"))
+    rows = g.unionByName(r).select(PHYSICIAN_ID, "amount", F.col("ng").cast("long"), F.col("nr").cast("long"))
+    ranked = running_totals(rows, [PHYSICIAN_ID], "amount", ["ng", "nr"], sample_from=rows, combine=True)
     above = F.col("total_nr") - F.col("before_nr") - F.col("nr")
     below = F.col("before_ng")
     per_id = (

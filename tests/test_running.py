@@ -28,3 +28,19 @@ def test_range_index_counts_boundaries_below(spark):
     df = spark.createDataFrame([(v,) for v in (5, 10, 11, 20, 25, 30, 31)], "v int")
     got = [r[0] for r in df.select(range_index(df.v, bounds)).collect()]
     assert got == [0, 0, 1, 1, 2, 2, 3]
+
+
+def test_combine_adds_up_repeated_values(spark):
+    rnd = random.Random(11)
+    # Made-up rows with repeated (key, value) pairs and one hot key.
+    data = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 9)}", rnd.randint(0, 300), rnd.randint(1, 3)) for _ in range(4000)]
+    df = spark.createDataFrame(data, "key string, o int, x long")
+    got = {(r["key"], r["o"]): (r["x"], r["before_x"], r["total_x"]) for r in running_totals(df, ["key"], "o", ["x"], combine=True, ranges=8).collect()}
+    sums = {}
+    for k, o, x in data:
+        sums[(k, o)] = sums.get((k, o), 0) + x
+    assert set(got) == set(sums)
+    for (k, o), x in sums.items():
+        before = sum(v for (kk, oo), v in sums.items() if kk == k and oo < o)
+        total = sum(v for (kk, _), v in sums.items() if kk == k)
+        assert got[(k, o)] == (x, before, total)
