@@ -88,5 +88,7 @@ JOBS: dict[str, Job] = {
         relationships.payer_concentration,
         relationships.physician_monthly_trend,
         relationships.dispute_rate_by_nature,
+        relationships.late_record_summary,
+        relationships.recipient_state_drift,
     )
 }

@@ -11,6 +11,10 @@ disputes cluster.
   physician's months, at most a few dozen rows.
 * ``dispute_rate_by_nature``: disputed share per nature and form of payment with a 95% Wilson
   score interval, so small groups are not over-read.
+* ``late_record_summary``: payments whose valid payment date falls outside their program year,
+  per payer and publication date, to size late reporting.
+* ``recipient_state_drift``: physicians whose recipient state differs between their general,
+  research and ownership records (text as stored), with the states seen.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import dispute_label, payment_month
-from paylens.layouts import AMOUNT, GENERAL, PHYSICIAN_ID
+from paylens.functions.columns import dispute_label, payment_date, payment_month
+from paylens.layouts import AMOUNT, GENERAL, OWNERSHIP, PHYSICIAN_ID, RESEARCH
 from paylens.sources.tables import read_table
 
 PAYER = "manufacturer_or_gpo_making_payment_id"
@@ -161,3 +165,60 @@ SELECT nature_of_payment_or_transfer_of_value, form_of_payment_or_transfer_of_va
          + z * sqrt(p * (1 - p) / payments + z * z / (4 * payments * payments)) / (1 + z * z / payments) AS rate_high
 FROM q
 """
+
+
+def late_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments dated outside their program year, per payer and publication date."""
+    general = read_table(spark, data_dir, GENERAL)
+    date = payment_date()
+    late = general.filter(date.isNotNull() & (F.year(date).cast("string") != F.col("program_year")))
+    return late.groupBy(PAYER, "payment_publication_date").agg(
+        F.count(F.lit(1)).alias("late_payments"),
+        F.sum(AMOUNT).cast("decimal(38,2)").alias("late_amount"),
+        F.min(date).alias("earliest_date"),
+        F.max(date).alias("latest_date"),
+    )
+
+
+LATE_RECORD_SUMMARY_SQL = """
+WITH d AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(date_of_payment, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                      THEN try_strptime(date_of_payment, '%m/%d/%Y') END AS DATE) AS dt
+  FROM general_payments)
+SELECT manufacturer_or_gpo_making_payment_id, payment_publication_date, COUNT(*) AS late_payments,
+       CAST(SUM(total_amount_of_payment_usdollars) AS DECIMAL(38,2)) AS late_amount,
+       MIN(dt) AS earliest_date, MAX(dt) AS latest_date
+FROM d WHERE dt IS NOT NULL AND CAST(year(dt) AS VARCHAR) <> program_year
+GROUP BY 1, 2
+"""
+
+
+def recipient_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physicians whose recipient states differ across their payment and ownership records.
+
+    The (physician, state) pairs of the three tables are de-duplicated with partial aggregation
+    first, so each physician's list holds its distinct states (a few at most), never its rows.
+    """
+    def pairs(name: str) -> DataFrame:
+        df = read_table(spark, data_dir, name)
+        return df.select(PHYSICIAN_ID, "recipient_state").filter(
+            F.col(PHYSICIAN_ID).isNotNull() & (F.col(PHYSICIAN_ID) != "") & F.col("recipient_state").isNotNull()
+        )
+
+    seen = pairs(GENERAL).unionByName(pairs(RESEARCH)).unionByName(pairs(OWNERSHIP)).distinct()
+    return (
+        seen.groupBy(PHYSICIAN_ID)
+        .agg(F.count(F.lit(1)).alias("states"), F.array_sort(F.collect_list("recipient_state")).alias("state_values"))
+        .filter(F.col("states") > 1)
+    )
+
+
+RECIPIENT_STATE_DRIFT_SQL = """
+WITH p AS (
+  SELECT physician_profile_id, recipient_state FROM general_payments
+  UNION SELECT physician_profile_id, recipient_state FROM research_payments
+  UNION SELECT physician_profile_id, recipient_state FROM ownership_interests)
+SELECT physician_profile_id, COUNT(*) AS states, list_sort(list(recipient_state)) AS state_values
+FROM p WHERE physician_profile_id IS NOT NULL AND physician_profile_id <> '' AND recipient_state IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) > 1
+"""

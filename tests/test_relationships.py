@@ -25,3 +25,8 @@ def test_two_stage_top_k_with_one_hot_group(spark):
         ranked = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:10]
         expected |= {(g, m, i + 1) for i, (_, m, _) in enumerate(ranked)}
     assert got == expected
+
+
+def test_late_records_and_state_drift_match_sql(spark, odd):
+    assert_same(rel.late_record_summary(spark, odd), odd, rel.LATE_RECORD_SUMMARY_SQL)
+    assert_same(rel.recipient_state_drift(spark, odd), odd, rel.RECIPIENT_STATE_DRIFT_SQL)
