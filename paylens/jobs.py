@@ -90,5 +90,6 @@ JOBS: dict[str, Job] = {
         relationships.dispute_rate_by_nature,
         relationships.late_record_summary,
         relationships.recipient_state_drift,
+        relationships.research_study_totals,
     )
 }

@@ -15,6 +15,9 @@ disputes cluster.
   per payer and publication date, to size late reporting.
 * ``recipient_state_drift``: physicians whose recipient state differs between their general,
   research and ownership records (text as stored), with the states seen.
+* ``research_study_totals``: research payments per study and principal investigator (the five
+  investigator columns turned into rows), beside the investigator's own general payments,
+  joined as one pre-aggregated row per physician.
 """
 
 from __future__ import annotations
@@ -222,3 +225,54 @@ SELECT physician_profile_id, COUNT(*) AS states, list_sort(list(recipient_state)
 FROM p WHERE physician_profile_id IS NOT NULL AND physician_profile_id <> '' AND recipient_state IS NOT NULL
 GROUP BY 1 HAVING COUNT(*) > 1
 """
+
+
+INVESTIGATOR_IDS = [f"principal_investigator_{n}_profile_id" for n in range(1, 6)]
+
+
+def research_study_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and principal investigator: research payments and amount, and the investigator's
+    general payments and amount (each general payment counted once)."""
+    research = read_table(spark, data_dir, RESEARCH)
+    listed = research.select(
+        "name_of_study",
+        F.col(AMOUNT).alias("amount"),
+        F.explode(F.array_distinct(F.array(*[F.col(c) for c in INVESTIGATOR_IDS]))).alias("investigator"),
+    ).filter(F.col("investigator").isNotNull() & (F.col("investigator") != ""))
+    per_study = listed.groupBy("name_of_study", "investigator").agg(
+        F.count(F.lit(1)).alias("research_payments"), F.sum("amount").cast("decimal(38,2)").alias("research_amount")
+    )
+    general = (
+        read_table(spark, data_dir, GENERAL)
+        .filter(F.col(PHYSICIAN_ID).isNotNull())
+        .groupBy(F.col(PHYSICIAN_ID).alias("investigator"))
+        .agg(F.count(F.lit(1)).alias("general_payments"), F.sum(AMOUNT).cast("decimal(38,2)").alias("general_amount"))
+    )
+    return per_study.join(general, "investigator", "left").select(
+        "name_of_study",
+        "investigator",
+        "research_payments",
+        "research_amount",
+        F.coalesce(F.col("general_payments"), F.lit(0)).cast("long").alias("general_payments"),
+        "general_amount",
+    )
+
+
+RESEARCH_STUDY_TOTALS_SQL = """
+WITH listed AS (
+  SELECT DISTINCT r.rid, name_of_study, total_amount_of_payment_usdollars AS amount, inv AS investigator
+  FROM (SELECT row_number() OVER () AS rid, * FROM research_payments) r,
+       unnest([principal_investigator_1_profile_id, principal_investigator_2_profile_id,
+               principal_investigator_3_profile_id, principal_investigator_4_profile_id,
+               principal_investigator_5_profile_id]) AS t(inv)
+  WHERE inv IS NOT NULL AND inv <> ''),
+s AS (SELECT name_of_study, investigator, COUNT(*) AS research_payments,
+             CAST(SUM(amount) AS DECIMAL(38,2)) AS research_amount
+      FROM listed GROUP BY 1, 2),
+g AS (SELECT physician_profile_id AS investigator, COUNT(*) AS general_payments,
+             CAST(SUM(total_amount_of_payment_usdollars) AS DECIMAL(38,2)) AS general_amount
+      FROM general_payments WHERE physician_profile_id IS NOT NULL GROUP BY 1)
+SELECT s.name_of_study, s.investigator, s.research_payments, s.research_amount,
+       COALESCE(g.general_payments, 0) AS general_payments, g.general_amount
+FROM s LEFT JOIN g ON s.investigator = g.investigator
+"""

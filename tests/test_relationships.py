@@ -30,3 +30,7 @@ def test_two_stage_top_k_with_one_hot_group(spark):
 def test_late_records_and_state_drift_match_sql(spark, odd):
     assert_same(rel.late_record_summary(spark, odd), odd, rel.LATE_RECORD_SUMMARY_SQL)
     assert_same(rel.recipient_state_drift(spark, odd), odd, rel.RECIPIENT_STATE_DRIFT_SQL)
+
+
+def test_research_study_totals_match_sql(spark, odd):
+    assert_same(rel.research_study_totals(spark, odd), odd, rel.RESEARCH_STUDY_TOTALS_SQL)
