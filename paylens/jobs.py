@@ -91,5 +91,7 @@ JOBS: dict[str, Job] = {
         relationships.late_record_summary,
         relationships.recipient_state_drift,
         relationships.research_study_totals,
+        relationships.ownership_value_change,
+        relationships.payer_nature_mix,
     )
 }

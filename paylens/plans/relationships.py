@@ -15,6 +15,10 @@ disputes cluster.
   per payer and publication date, to size late reporting.
 * ``recipient_state_drift``: physicians whose recipient state differs between their general,
   research and ownership records (text as stored), with the states seen.
+* ``ownership_value_change``: per physician and payer, invested amount against the current value
+  of the interests, and their ratio.
+* ``payer_nature_mix``: per payer, each nature of payment's share of the payer's general amount;
+  the share divides by a per-payer total over at most a few dozen natures.
 * ``research_study_totals``: research payments per study and principal investigator (the five
   investigator columns turned into rows), beside the investigator's own general payments,
   joined as one pre-aggregated row per physician.
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import dispute_label, payment_date, payment_month
-from paylens.layouts import AMOUNT, GENERAL, OWNERSHIP, PHYSICIAN_ID, RESEARCH
+from paylens.layouts import AMOUNT, GENERAL, INVESTED, OWNERSHIP, PHYSICIAN_ID, RESEARCH
 from paylens.sources.tables import read_table
 
 PAYER = "manufacturer_or_gpo_making_payment_id"
@@ -276,3 +280,53 @@ SELECT s.name_of_study, s.investigator, s.research_payments, s.research_amount,
        COALESCE(g.general_payments, 0) AS general_payments, g.general_amount
 FROM s LEFT JOIN g ON s.investigator = g.investigator
 """
+
+
+def ownership_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per physician and payer: interests, amount invested, value of the interests and their ratio."""
+    ownership = read_table(spark, data_dir, OWNERSHIP)
+    per_pair = ownership.groupBy(PHYSICIAN_ID, PAYER).agg(
+        F.count(F.lit(1)).alias("interests"),
+        F.sum(INVESTED).cast("decimal(38,3)").alias("invested"),
+        F.sum("value_of_interest").cast("decimal(38,3)").alias("value"),
+    )
+    return per_pair.select(
+        "*",
+        F.when(F.col("invested") != 0, F.col("value").cast("double") / F.col("invested").cast("double")).alias(
+            "value_to_invested"
+        ),
+    )
+
+
+OWNERSHIP_VALUE_CHANGE_SQL = """
+SELECT physician_profile_id, manufacturer_or_gpo_making_payment_id, COUNT(*) AS interests,
+       CAST(SUM(total_amount_invested_usdollars) AS DECIMAL(38,3)) AS invested,
+       CAST(SUM(value_of_interest) AS DECIMAL(38,3)) AS value,
+       CASE WHEN SUM(total_amount_invested_usdollars) <> 0
+            THEN CAST(SUM(value_of_interest) AS DOUBLE) / CAST(SUM(total_amount_invested_usdollars) AS DOUBLE) END
+         AS value_to_invested
+FROM ownership_interests GROUP BY 1, 2
+"""
+
+
+def payer_nature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payer and nature of payment: payments, amount and share of the payer's amount."""
+    general = read_table(spark, data_dir, GENERAL)
+    per_nature = general.groupBy(PAYER, "nature_of_payment_or_transfer_of_value").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(AMOUNT).cast("decimal(38,2)").alias("amount")
+    )
+    payer_total = F.sum("amount").over(Window.partitionBy(PAYER))
+    return per_nature.select(
+        "*",
+        F.when(payer_total != 0, F.col("amount").cast("double") / payer_total.cast("double")).alias("share"),
+    )
+
+
+PAYER_NATURE_MIX_SQL = """
+WITH n AS (
+  SELECT manufacturer_or_gpo_making_payment_id, nature_of_payment_or_transfer_of_value, COUNT(*) AS payments,
+         CAST(SUM(total_amount_of_payment_usdollars) AS DECIMAL(38,2)) AS amount
+  FROM general_payments GROUP BY 1, 2)
+SELECT *, CASE WHEN SUM(amount) OVER w <> 0 THEN CAST(amount AS DOUBLE) / CAST(SUM(amount) OVER w AS DOUBLE) END AS share
+FROM n WINDOW w AS (PARTITION BY manufacturer_or_gpo_making_payment_id)
+"""

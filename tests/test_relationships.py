@@ -34,3 +34,8 @@ def test_late_records_and_state_drift_match_sql(spark, odd):
 
 def test_research_study_totals_match_sql(spark, odd):
     assert_same(rel.research_study_totals(spark, odd), odd, rel.RESEARCH_STUDY_TOTALS_SQL)
+
+
+def test_ownership_and_mix_match_sql(spark, odd):
+    assert_same(rel.ownership_value_change(spark, odd), odd, rel.OWNERSHIP_VALUE_CHANGE_SQL)
+    assert_same(rel.payer_nature_mix(spark, odd), odd, rel.PAYER_NATURE_MIX_SQL)
