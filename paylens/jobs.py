@@ -93,5 +93,6 @@ JOBS: dict[str, Job] = {
         relationships.research_study_totals,
         relationships.ownership_value_change,
         relationships.payer_nature_mix,
+        relationships.teaching_hospital_totals,
     )
 }

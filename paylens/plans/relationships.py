@@ -19,6 +19,8 @@ disputes cluster.
   of the interests, and their ratio.
 * ``payer_nature_mix``: per payer, each nature of payment's share of the payer's general amount;
   the share divides by a per-payer total over at most a few dozen natures.
+* ``teaching_hospital_totals``: general and research payments per teaching hospital and payer,
+  the hospital counterpart of the physician reports, in one aggregation over both tables.
 * ``research_study_totals``: research payments per study and principal investigator (the five
   investigator columns turned into rows), beside the investigator's own general payments,
   joined as one pre-aggregated row per physician.
@@ -330,3 +332,44 @@ WITH n AS (
 SELECT *, CASE WHEN SUM(amount) OVER w <> 0 THEN CAST(amount AS DOUBLE) / CAST(SUM(amount) OVER w AS DOUBLE) END AS share
 FROM n WINDOW w AS (PARTITION BY manufacturer_or_gpo_making_payment_id)
 """
+
+
+def teaching_hospital_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teaching hospital (CCN) and payer: general and research payments and amounts."""
+
+    def rows(name: str, general: bool) -> DataFrame:
+        df = read_table(spark, data_dir, name)
+        amount = F.col(AMOUNT)
+        none = F.lit(None).cast("decimal(10,2)")
+        return df.filter(F.col("teaching_hospital_ccn").isNotNull()).select(
+            "teaching_hospital_ccn",
+            PAYER,
+            F.lit(1 if general else 0).alias("g_n"),
+            (amount if general else none).alias("g_s"),
+            F.lit(0 if general else 1).alias("r_n"),
+            (none if general else amount).alias("r_s"),
+        )
+
+    both = rows(GENERAL, True).unionByName(rows(RESEARCH, False))
+    return both.groupBy("teaching_hospital_ccn", PAYER).agg(
+        F.sum("g_n").cast("long").alias("general_payments"),
+        F.sum("g_s").cast("decimal(38,2)").alias("general_amount"),
+        F.sum("r_n").cast("long").alias("research_payments"),
+        F.sum("r_s").cast("decimal(38,2)").alias("research_amount"),
+    )
+
+
+TEACHING_HOSPITAL_TOTALS_SQL = """
+WITH b AS (
+  SELECT teaching_hospital_ccn, manufacturer_or_gpo_making_payment_id, 1 AS g_n,
+         total_amount_of_payment_usdollars AS g_s, 0 AS r_n, CAST(NULL AS DECIMAL(10,2)) AS r_s
+  FROM general_payments WHERE teaching_hospital_ccn IS NOT NULL
+  UNION ALL
+  SELECT teaching_hospital_ccn, manufacturer_or_gpo_making_payment_id, 0, CAST(NULL AS DECIMAL(10,2)), 1,
+         total_amount_of_payment_usdollars
+  FROM research_payments WHERE teaching_hospital_ccn IS NOT NULL)
+SELECT teaching_hospital_ccn, manufacturer_or_gpo_making_payment_id,
+       SUM(g_n) AS general_payments, CAST(SUM(g_s) AS DECIMAL(38,2)) AS general_amount,
+       SUM(r_n) AS research_payments, CAST(SUM(r_s) AS DECIMAL(38,2)) AS research_amount
+FROM b GROUP BY 1, 2
+"""

@@ -39,3 +39,7 @@ def test_research_study_totals_match_sql(spark, odd):
 def test_ownership_and_mix_match_sql(spark, odd):
     assert_same(rel.ownership_value_change(spark, odd), odd, rel.OWNERSHIP_VALUE_CHANGE_SQL)
     assert_same(rel.payer_nature_mix(spark, odd), odd, rel.PAYER_NATURE_MIX_SQL)
+
+
+def test_teaching_hospital_totals_match_sql(spark, odd):
+    assert_same(rel.teaching_hospital_totals(spark, odd), odd, rel.TEACHING_HOSPITAL_TOTALS_SQL)
