@@ -23,6 +23,12 @@ def _stack(df: DataFrame, names: list[str], value_cols: list[str], out_names: li
     return df.select(F.stack(F.lit(len(names)), *parts).alias("column_name", *out_names[: width]))
 
 
+def describe_table(df: DataFrame) -> DataFrame:
+    """``position, column_name, data_type`` of a table's columns, from its schema (no data read)."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``column_name, nulls``: NULL values per column; empty strings are values."""
     aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls_{i}") for i, c in enumerate(df.columns)]

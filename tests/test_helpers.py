@@ -66,3 +66,10 @@ def test_encode_columns_replaces_text(spark):
     out = encode_columns(df, ["s", "t"]).first()
     assert out["s"] == 2142 / 1e19 and out["t"] == 97 / 1e19
     assert df.select(encode32("s")).first()[0] == out["s"]
+
+
+def test_describe_table(spark):
+    from paylens.operators.profile import describe_table
+
+    df = spark.createDataFrame([], "a string, b decimal(10,2), c int")
+    assert [tuple(r) for r in describe_table(df).collect()] == [(1, "a", "string"), (2, "b", "decimal(10,2)"), (3, "c", "int")]
