@@ -121,7 +121,7 @@ RUN_SCHEMA = (
 )
 
 
-def _log_runs(ws: Workspace, runs: DataFrame) -> None:
+def log_runs(ws: Workspace, runs: DataFrame) -> None:
     """Append run records (``run_id`` NULL for a single experiment) to the metrics table."""
     ws.append(runs.withColumn("model_path", F.lit(ws.path(MODEL_DIR))), METRICS_TABLE)
 
@@ -142,7 +142,7 @@ def dispute_model_experiment(
     finally:
         rows.unpersist()
     run = spark.createDataFrame([tuple(record.values())], RUN_SCHEMA)
-    _log_runs(ws, run.select(F.lit(None).cast("long").alias("run_id"), "*"))
+    log_runs(ws, run.select(F.lit(None).cast("long").alias("run_id"), "*"))
     model.write().overwrite().save(ws.path(MODEL_DIR))
     return run
 
@@ -165,7 +165,7 @@ def hyperparameter_sweep(spark: SparkSession, data_dir: str, workspace: Workspac
     finally:
         rows.unpersist()
     result = spark.createDataFrame(runs, "run_id long, " + RUN_SCHEMA)
-    _log_runs(ws, result)
+    log_runs(ws, result)
     if best is not None:
         best[1].write().overwrite().save(ws.path(MODEL_DIR))
     return result
