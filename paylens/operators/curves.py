@@ -58,25 +58,40 @@ def cumulative_points(scored: DataFrame, group: str, score: str, label: str) ->
     ).filter((F.col("P") > 0) & (F.col("N") > 0))
 
 
+def _with_start(points: DataFrame, group: str, cur: dict, start: dict) -> DataFrame:
+    """One row per point plus the point-0 start, emitted from point 1's row in the same pass
+    (a union would evaluate the whole cumulative pipeline a second time)."""
+
+    def row(values: dict):
+        return F.struct(*[v.alias(k) for k, v in values.items()])
+
+    both = F.when(F.col("point") == 1, F.array(row(start), row(cur))).otherwise(F.array(row(cur)))
+    return points.select(group, F.explode(both).alias("p")).select(group, "p.*")
+
+
 def roc_points(points: DataFrame, group: str) -> DataFrame:
     """``group, point, threshold, fpr, tpr`` with the (0, 0) start as point 0."""
-    curve = points.select(
-        group, "point", "threshold", (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr")
-    )
-    start = points.filter(F.col("point") == 1).select(
-        group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
-    )
-    return start.unionByName(curve)
+    cur = {
+        "point": F.col("point"),
+        "threshold": F.col("threshold"),
+        "fpr": F.col("fp") / F.col("N"),
+        "tpr": F.col("tp") / F.col("P"),
+    }
+    start = {"point": F.lit(0), "threshold": F.lit(None).cast("double"), "fpr": F.lit(0.0), "tpr": F.lit(0.0)}
+    return _with_start(points, group, cur, start)
 
 
 def pr_points(points: DataFrame, group: str) -> DataFrame:
     """``group, point, threshold, recall, precision`` with recall 0 at point 0."""
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    curve = points.select(group, "point", "threshold", (F.col("tp") / F.col("P")).alias("recall"), precision.alias("precision"))
-    start = curve.filter(F.col("point") == 1).select(
-        group, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("recall"), "precision"
-    )
-    return start.unionByName(curve)
+    cur = {
+        "point": F.col("point"),
+        "threshold": F.col("threshold"),
+        "recall": F.col("tp") / F.col("P"),
+        "precision": precision,
+    }
+    start = {"point": F.lit(0), "threshold": F.lit(None).cast("double"), "recall": F.lit(0.0), "precision": precision}
+    return _with_start(points, group, cur, start)
 
 
 def areas(points: DataFrame, group: str) -> DataFrame:
@@ -112,14 +127,13 @@ def thinned_roc(points: DataFrame, group: str, resolution: int = 500) -> DataFra
     moves at most one bin, which bounds the area lost to chords.
     """
     roc = roc_points(points, group)
-    start = roc.filter(F.col("point") == 0)
-    kept = (
-        roc.filter(F.col("point") > 0)
-        .withColumn("_bin", F.floor((F.col("fpr") + F.col("tpr")) * resolution))
+    # The (0, 0) start gets a bin of its own, so it is kept by the same aggregation.
+    bins = F.when(F.col("point") == 0, F.lit(-1)).otherwise(F.floor((F.col("fpr") + F.col("tpr")) * resolution))
+    both = (
+        roc.withColumn("_bin", bins)
         .groupBy(group, "_bin")
         .agg(F.max_by(F.struct("point", "fpr", "tpr"), F.col("point")).alias("p"))
         .select(group, "p.point", "p.fpr", "p.tpr")
     )
-    both = start.select(group, "point", "fpr", "tpr").unionByName(kept)
     order = Window.partitionBy(group).orderBy("point")
     return both.select(group, (F.row_number().over(order) - 1).cast("int").alias("point"), "fpr", "tpr")
