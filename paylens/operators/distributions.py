@@ -95,24 +95,24 @@ def _empty_histogram(spark: SparkSession) -> DataFrame:
 def box_stats(values: DataFrame, col: str, by: str, quartiles: DataFrame) -> DataFrame:
     """Tukey box figures per group given per-group quartiles ``by, n, q1, median, q3``.
 
-    Whiskers are the most extreme values within 1.5 IQR of the box; outliers lie beyond.
-    One more pass over the values, joined to the small per-group quartile table.
+    Whiskers are the most extreme values within 1.5 IQR of the box; outliers lie beyond. The
+    quartile rows (one per group; the groups are the two dispute labels) are broadcast with
+    their bounds and carried through the second pass over the values, so the quartiles are
+    computed once.
     """
     iqr = F.col("q3") - F.col("q1")
     bounds = quartiles.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     v = F.col(col).cast("double")
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    figures = (
-        values.join(F.broadcast(bounds.select(by, "_lo", "_hi")), by, "inner")
-        .groupBy(by)
+    return (
+        values.join(F.broadcast(bounds), by, "inner")
+        .groupBy(by, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, v)).alias("lower_whisker"),
             F.max(F.when(inside, v)).alias("upper_whisker"),
             F.count_if(~inside).alias("outliers"),
         )
-    )
-    return quartiles.join(figures, by, "left").select(
-        by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", F.coalesce(F.col("outliers"), F.lit(0)).alias("outliers")
+        .select(by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
     )
 
 

@@ -191,14 +191,19 @@ def model_round_trip(spark: SparkSession, data_dir: str, workspace: Workspace |
 
 
 def predict_batch(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """``idx, result`` for deduplicated requests; NULL where a feature is missing."""
+    """``idx, result`` for deduplicated requests; NULL where a feature is missing.
+
+    All requests are scored in one pass: the assembler keeps incomplete rows (as NaN) instead of
+    failing, and their result is then set to NULL.
+    """
     unique = requests.dropDuplicates(["idx"])
-    complete = unique.dropna(subset=MODEL_FEATURES)
-    scored = M.score(model, complete).select("idx", F.col("prediction").alias("result"))
-    missing = unique.filter(" OR ".join(f"{c} IS NULL" for c in MODEL_FEATURES)).select(
-        "idx", F.lit(None).cast("double").alias("result")
-    )
-    return scored.unionByName(missing)
+    assembler = model.stages[1].copy().setHandleInvalid("keep")
+    lenient = PipelineModel(stages=[model.stages[0], assembler, model.stages[2]])
+    missing = F.lit(False)
+    for c in MODEL_FEATURES:
+        missing = missing | F.col(c).isNull()
+    scored = M.score(lenient, unique.withColumn("_missing", missing))
+    return scored.select("idx", F.when(F.col("_missing"), F.lit(None).cast("double")).otherwise(F.col("prediction")).alias("result"))
 
 
 def predict_disputes_batch(

@@ -61,17 +61,35 @@ def top_per_group(df: DataFrame, group: str, member: str, value: str, k: int, bu
 
 
 def payer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payer: total amount, physicians paid, and the amount and share of its top ten physicians."""
+    """Per payer: total amount, physicians paid, and the amount and share of its top ten physicians.
+
+    The payer-physician sums are ranked in two stages as in ``top_per_group``; the first stage
+    also yields each (payer, bucket) total and count, which the bucket's first-ranked row carries
+    into the per-payer totals, so the sums are computed once.
+    """
     general = read_table(spark, data_dir, GENERAL)
     paid = general.filter(F.col(AMOUNT).isNotNull() & F.col(PHYSICIAN_ID).isNotNull() & (F.col(PHYSICIAN_ID) != ""))
     per_pair = paid.groupBy(PAYER, PHYSICIAN_ID).agg(F.sum(AMOUNT).alias("amount"))
-    totals = per_pair.groupBy(PAYER).agg(
-        F.sum("amount").cast("decimal(38,2)").alias("total_amount"), F.count(F.lit(1)).alias("physicians")
+    order = [F.col("amount").desc(), F.col(PHYSICIAN_ID).asc()]
+    bucket = Window.partitionBy(PAYER, "_bucket")
+    survivors = (
+        per_pair.withColumn("_bucket", F.pmod(F.xxhash64(PHYSICIAN_ID), F.lit(BUCKETS)))
+        .select(
+            "*",
+            F.row_number().over(bucket.orderBy(*order)).alias("_r"),
+            F.sum("amount").over(bucket).alias("_bucket_amount"),
+            F.count(F.lit(1)).over(bucket).alias("_bucket_physicians"),
+        )
+        .filter(F.col("_r") <= TOP)
     )
-    top = top_per_group(per_pair, PAYER, PHYSICIAN_ID, "amount", TOP).groupBy(PAYER).agg(
-        F.sum("amount").cast("decimal(38,2)").alias("top10_amount")
+    ranked = survivors.withColumn("_rank", F.row_number().over(Window.partitionBy(PAYER).orderBy(*order)))
+    first = F.col("_r") == 1
+    totals = ranked.groupBy(PAYER).agg(
+        F.sum(F.when(first, F.col("_bucket_amount"))).cast("decimal(38,2)").alias("total_amount"),
+        F.sum(F.when(first, F.col("_bucket_physicians"))).cast("long").alias("physicians"),
+        F.sum(F.when(F.col("_rank") <= TOP, F.col("amount"))).cast("decimal(38,2)").alias("top10_amount"),
     )
-    return totals.join(top, PAYER, "inner").select(
+    return totals.select(
         PAYER,
         "total_amount",
         "physicians",
