@@ -220,7 +220,7 @@ def collisions(general: DataFrame) -> DataFrame:
     hashed = ids.select(PHYSICIAN_ID, F.abs(poly31(PHYSICIAN_ID).cast("long")).alias("abs_hash"))
     return (
         hashed.groupBy("abs_hash")
-        .agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list(PHYSICIAN_ID)).alias("ids"))
+        .agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list(PHYSICIAN_ID)).cast("array<string>").alias("ids"))
         .filter(F.col("n_ids") > 1)
     )
 
