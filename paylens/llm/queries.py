@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import exact_copies, quality_rules, source_mix, url_filter, warc_archive
+from paylens.llm import (
+    bin_packing,
+    exact_copies,
+    quality_rules,
+    source_mix,
+    token_shards,
+    url_filter,
+    warc_archive,
+)
 from paylens.llm.staging import fresh_path, stage
 from paylens.llm.text import word_count
 from paylens.sources.tables import read_table
@@ -66,3 +76,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "valid",
     )
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A stored tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of 512 to 4,096 places."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bin_packing.pack_documents(bin_packing.token_counts(docs, tokenizer_path()))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, as read back from binary shards."""
+    path = fresh_path(spark, "token-shards")
+    token_shards.write_shards(read_table(spark, data_dir, "documents"), path, tokenizer_path())
+    return token_shards.read_documents(spark, path)
