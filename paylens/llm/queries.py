@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from paylens.llm import (
     bin_packing,
     exact_copies,
+    masked_scoring,
+    near_copies,
     quality_rules,
     source_mix,
     token_shards,
@@ -94,3 +96,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "token-shards")
     token_shards.write_shards(read_table(spark, data_dir, "documents"), path, tokenizer_path())
     return token_shards.read_documents(spark, path)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of each document under a network trained on all documents."""
+    return masked_scoring.score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
