@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.staging import stage
-from paylens.llm.tokens import encoder
+from paylens.llm.tokens import encoder, id_type
 
 CAPACITIES = (512, 1024, 2048, 4096)
 #: What a sequence costs besides its places, in places: its start-up.
@@ -28,14 +28,16 @@ GROUP_PIECES = 50_000
 
 def token_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """``docs`` without its text but with ``length``, the number of its tokens and an end mark."""
+    dtype = id_type(tokenizer)
+    width = int(dtype[-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, dtype)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
             lengths = []
             for start in range(0, batch.num_rows, 64):
-                lengths += [len(ids) // 4 + 1 for ids in encode([t or "" for t in texts.slice(start, 64).to_pylist()])]
+                lengths += [len(ids) // width + 1 for ids in encode([t or "" for t in texts.slice(start, 64).to_pylist()])]
             kept = [name for name in batch.schema.names if name not in (text, "length")]
             columns = [batch.column(batch.schema.get_field_index(name)) for name in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lengths, pa.int64())], [*kept, "length"])

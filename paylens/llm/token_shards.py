@@ -1,6 +1,6 @@
 """Token ids of documents in binary shards, with a minimal perfect hash index for keyed access.
 
-A shard is a header, the documents' keys, the index and the raw ids as unsigned 32-bit integers. The
+A shard is a header, the documents' keys, the index and the raw ids as unsigned integers of 16 bits, or 32 for a large vocabulary. The
 index maps each key to its own slot out of as many slots as there are documents; the slot holds a
 fingerprint of the key and the place of its ids. A lookup costs a few hashes, whatever the number
 of documents, and the fingerprint tells keys that are not in the shard.
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylens.llm.staging import stage
-from paylens.llm.tokens import encoder
+from paylens.llm.tokens import encoder, id_type
 
 MAGIC = b"IDS1"
-#: Partition and number of the shard, documents, ids, bytes of the index.
-HEADER = struct.Struct("<4s5Q")
+#: Partition and number of the shard, documents, ids, bytes of the index and of an id.
+HEADER = struct.Struct("<4s6Q")
 END_ID = 2
 SHARD_IDS = 4 << 20
 #: Slots of a level of the index for each key that reaches it.
@@ -109,7 +109,7 @@ class Shard:
     """A shard read from bytes."""
 
     def __init__(self, data: memoryview):
-        _, self.partition, self.number, n, self.n_ids, index = HEADER.unpack_from(data)
+        _, self.partition, self.number, n, self.n_ids, index, self.width = HEADER.unpack_from(data)
         at = HEADER.size
         self.keys = np.frombuffer(data, np.int64, n, at)
         self.missing = np.frombuffer(data, np.uint8, n, at + 8 * n).astype(bool)
@@ -119,32 +119,34 @@ class Shard:
         self.lengths = np.frombuffer(data, np.uint64, n, at + 12 * n)
         at += 20 * n
         self.index = PerfectHash.load(data[at : at + index])
-        self.size = at + index + 4 * self.n_ids
+        self.size = at + index + self.width * self.n_ids
         self.ids = data[at + index : self.size]
 
-    def find(self, hashes: np.ndarray) -> list[tuple[int, memoryview] | None]:
+    def ids_at(self, slot: int) -> np.ndarray:
+        start = self.width * int(self.offsets[slot])
+        stored = np.frombuffer(self.ids, f"<u{self.width}", int(self.lengths[slot]), start)
+        return stored.astype("<u4")
+
+    def find(self, hashes: np.ndarray) -> list[tuple[int, np.ndarray] | None]:
         """Place and ids of the document of each hash, None where the shard has none."""
         slots = self.index.slots(hashes)
         prints = (hashes >> np.uint64(32)).astype(np.uint32)
         known = (slots >= 0) & (self.fingerprints[slots] == prints)
-        return [
-            (int(self.offsets[s]), self.ids[4 * int(self.offsets[s]) : 4 * int(self.offsets[s] + self.lengths[s])]) if ok else None
-            for s, ok in zip(slots, known)
-        ]
+        return [(int(self.offsets[s]), self.ids_at(s)) if ok else None for s, ok in zip(slots, known)]
 
 
-def pack_shard(partition: int, number: int, keys: list[int | None], ids: list[bytes]) -> bytes:
+def pack_shard(partition: int, number: int, keys: list[int | None], ids: list[bytes], width: int) -> bytes:
     missing = np.array([key is None for key in keys])
     values = np.array([key or 0 for key in keys], np.int64)
     hashes = key_hashes(values, missing)
     index = PerfectHash.build(hashes)
-    lengths = np.array([len(x) // 4 for x in ids], np.uint64)
+    lengths = np.array([len(x) // width for x in ids], np.uint64)
     slots = index.slots(hashes)
     order = np.empty(len(keys), np.int64)
     order[slots] = np.arange(len(keys))
     offsets = np.cumsum(lengths, dtype=np.uint64) - lengths
     packed = index.dump()
-    head = HEADER.pack(MAGIC, partition, number, len(keys), int(lengths.sum()), len(packed))
+    head = HEADER.pack(MAGIC, partition, number, len(keys), int(lengths.sum()), len(packed), width)
     prints = (hashes >> np.uint64(32)).astype(np.uint32)
     columns = (values, missing.astype(np.uint8), prints[order], offsets[order], lengths[order])
     return b"".join([head, *(c.tobytes() for c in columns), packed, *ids])
@@ -158,17 +160,23 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     tokenizer's file must be readable under the same path on every executor.
     """
 
+    dtype = id_type(tokenizer, end_id)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         partition, number, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        shard = lambda: pa.RecordBatch.from_pydict({"shard": pa.array([pack_shard(partition, number, keys, ids)[:-1]], pa.binary())})
+
+        def shard() -> pa.RecordBatch:
+            data = pack_shard(partition, number, keys, ids, len(end))
+            return pa.RecordBatch.from_pydict({"shard": pa.array([data[:-1]], pa.binary())})
+
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 rows = batch.slice(start, 64)
                 keys += rows.column(0).to_pylist()
                 ids += [found + end for found in encode(rows.column(1).to_pylist())]
                 size += sum(map(len, ids[-rows.num_rows :]))
-                if size >= 4 * SHARD_IDS:
+                if size >= len(end) * SHARD_IDS:
                     yield shard()
                     number, keys, ids, size = number + 1, [], [], 0
         if keys:
@@ -206,8 +214,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                             "number": pa.array([shard.number] * n, pa.int64()),
                             "doc_id": pa.array(shard.keys, pa.int64(), mask=shard.missing),
                             "place": pa.array([offset for offset, _ in found], pa.int64()),
-                            "n_tokens": pa.array([len(ids) // 4 for _, ids in found], pa.int64()),
-                            "ids_crc32": pa.array([zlib.crc32(ids) for _, ids in found], pa.int64()),
+                            "n_tokens": pa.array([len(ids) for _, ids in found], pa.int64()),
+                            "ids_crc32": pa.array([zlib.crc32(ids.tobytes()) for _, ids in found], pa.int64()),
                         }
                     )
 
@@ -230,7 +238,7 @@ def look_up(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
             for file in batch.column(0):
                 for shard in shards(file.as_py()):
                     found = shard.find(mix(wanted.view(np.uint64), 0))
-                    hits = [(key, np.frombuffer(hit[1], "<u4")) for key, hit in zip(keys, found) if hit]
+                    hits = [(key, hit[1]) for key, hit in zip(keys, found) if hit]
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": pa.array([key for key, _ in hits], pa.int64()),
