@@ -1,23 +1,26 @@
 """Groups of near copies: texts whose sets of five-word shingles have a Jaccard similarity of 0.8.
 
 Texts with equal sets are one class and are compared once. Two similar sets share one of their
-smallest shingles (prefix filter), so only classes with such a shingle in common are compared. Each
-group of them is joined with itself by a signature tree: its nodes hold the combined token bitmaps
+smallest shingles (prefix filter), so only classes with such a shingle in common are compared, and
+only where one of them shares enough of its smallest shingles with others at all. Each group is joined with itself by a signature tree: its nodes hold the combined token bitmaps
 and the range of sizes of the sets below, which bound the overlap of any two sets of two nodes.
 Pairs of nodes that cannot reach the similarity, or that are linked already, are skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
 from paylens.llm.staging import stage
-from paylens.llm.text import bind, window_hashes, words
-from paylens.llm.url_filter import LOWER, UPPER
+from paylens.llm.shingle_sets import shingle_sets
+from paylens.llm.token_shards import mix
 
 WIDTH = 5
 PERCENT = 80
@@ -28,17 +31,6 @@ BLOCK = 4096
 TASK_ROWS = 4000
 
 
-def shingles(text: Column, width: int = WIDTH) -> Column:
-    """The distinct hashed shingles of a text in ascending order; a shorter text is one shingle."""
-
-    def hashed(tokens: Column) -> Column:
-        short = F.when(F.size(tokens) > 0, F.array(F.xxhash64(tokens)))
-        several = F.when(F.size(tokens) >= width, window_hashes(tokens, width))
-        return F.array_sort(F.array_distinct(F.coalesce(several, short, F.array().cast("array<bigint>"))))
-
-    return bind(words(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)), hashed)
-
-
 class SignatureTree:
     """A binary tree over sets: bitmaps combined by OR, and ranges of sizes."""
 
@@ -47,9 +39,9 @@ class SignatureTree:
         self.sizes = np.array([len(s) for s in sets])
         bits = 1 << max(9, min(15, int(self.sizes.max()).bit_length() + 2))
         self.maps = np.zeros((len(sets), bits // 64), np.uint64)
-        for row, tokens in zip(self.maps, sets):
-            places = tokens.view(np.uint64) % np.uint64(bits)
-            np.bitwise_or.at(row, (places >> np.uint64(6)).astype(int), np.uint64(1) << (places & np.uint64(63)))
+        places = np.concatenate(sets).view(np.uint64) % np.uint64(bits)
+        rows = np.repeat(np.arange(len(sets)), self.sizes)
+        np.bitwise_or.at(self.maps, (rows, (places >> np.uint64(6)).astype(int)), np.uint64(1) << (places & np.uint64(63)))
         # Tokens that share a bit with another of the same set can hide from a bitmap.
         self.hidden = self.sizes - np.bitwise_count(self.maps).sum(1, dtype=np.int64)
         self.label = np.arange(len(sets))
@@ -110,30 +102,110 @@ class SignatureTree:
                 self.label[self.label == self.label[y]] = self.label[x]
 
 
+def could_match(sizes: np.ndarray, prefixes: list[np.ndarray], parts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to one of another part, judged by their smallest shingles only.
+
+    Up to the end of the lower of two prefixes both sets are known; beyond it they share at most what
+    is left of either.
+    """
+    tree = SignatureTree(prefixes)
+    last = np.array([p[-1] for p in prefixes])
+    found = np.zeros(len(sizes), bool)
+    for lo in range(0, len(sizes), 128):
+        a = slice(lo, lo + 128)
+        common = np.bitwise_count(tree.maps[a, None] & tree.maps[None]).sum(2, dtype=np.int64)
+        common += np.minimum(tree.hidden[a, None], tree.hidden[None])
+        mine = sizes[a, None] - np.array([np.searchsorted(p, last, "right") for p in prefixes[a]])
+        other = sizes[None] - np.array([np.searchsorted(p, last[a], "right") for p in prefixes]).T
+        common = np.minimum(common + np.minimum(mine, other), np.minimum(sizes[a, None], sizes[None]))
+        fits = common * (100 + percent) >= percent * (sizes[a, None] + sizes[None])
+        found[a] = (fits & (parts[a, None] != parts[None])).any(1)
+    return found
+
+
+def _groups(rows: pd.DataFrame) -> Iterator[np.ndarray]:
+    """The places of the rows of each group ``(token, i, j)``."""
+    keys = [rows[c].to_numpy() for c in ("j", "i", "token")]
+    order = np.lexsort(keys)
+    new = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    yield from np.split(order, np.flatnonzero(new) + 1)
+
+
+def _deal(members: DataFrame, rows: int) -> DataFrame:
+    """``members (rep, token, n, ...)`` with ``i, j``, the blocks of its group to join, and ``task``."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    dealt = members.withColumns({"mine": mine, "other": F.sequence(F.lit(0), blocks - 1)})
+    dealt = dealt.withColumn("other", F.explode("other"))
+    dealt = dealt.withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}).drop("mine", "other")
+    alone = F.col("n") > TASK_ROWS
+    task = F.when(alone, F.xxhash64("token", "i", "j")).otherwise(F.pmod(F.xxhash64("token"), F.lit(rows // TASK_ROWS + 1)))
+    return dealt.withColumn("task", task)
+
+
+def _comparable(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` that may be similar to one of their group that is not in the same ``part`` yet."""
+    lists = members.groupBy("rep", "part").agg(F.collect_list(F.struct("token", "n")).alias("groups"))
+    rows = classes.join(lists, "rep").select("rep", "part", "size", "prefix", F.explode("groups").alias("g"))
+
+    def test(task: pd.DataFrame) -> pd.DataFrame:
+        prefixes = [np.asarray(p, np.int64) for p in task["prefix"]]
+        sizes, parts, kept = task["size"].to_numpy(), task["part"].to_numpy(), np.zeros(len(task), bool)
+        for group in _groups(task):
+            kept[group] = could_match(sizes[group], [prefixes[i] for i in group], parts[group], percent)
+        return task.loc[kept, ["rep", "token", "n"]]
+
+    dealt = _deal(rows.select("rep", "part", "size", "prefix", "g.*"), members.count())
+    return dealt.groupBy("task").applyInPandas(test, "rep long, token long, n long").distinct()
+
+
 def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets within each group ``(token, n, rep)``."""
     lists = members.groupBy("rep").agg(F.collect_list(F.struct("token", "n")).alias("groups"))
-    sets = texts.join(lists, F.col("_id") == F.col("rep")).select("rep", shingles(F.col("_text")).alias("set"), F.explode("groups").alias("g"))
-    blocks = F.ceil(F.col("g.n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    dealt = sets.select("rep", "set", "g.token", "g.n", mine.alias("mine"), other)
-    dealt = dealt.select("rep", "set", "token", "n", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-    tasks = members.count() // TASK_ROWS + 1
-    task = F.when(F.col("n") > TASK_ROWS, F.xxhash64("token", "i", "j")).otherwise(F.pmod(F.xxhash64("token"), F.lit(tasks)))
+    found = texts.join(lists, F.col("_id") == F.col("rep")).select("rep", "groups", "_text")
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                sets = pa.array([s.tobytes() for s in shingle_sets(part.column(2), WIDTH)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], ["rep", "groups", "set"])
+
+    schema = found.select("rep", "groups", F.lit(b"").alias("set")).schema
+    sets = found.mapInArrow(with_sets, schema).select("rep", "set", F.explode("groups").alias("g"))
+    dealt = _deal(sets.select("rep", "set", "g.*"), members.count())
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, group in rows.groupby(["token", "i", "j"], sort=False):
-            sets = [np.asarray(s, np.int64) for s in group["set"]]
-            order = sorted(range(len(sets)), key=lambda i: (sets[i][0], len(sets[i])))
-            ids = group["rep"].to_numpy()[order]
+        sets = [np.frombuffer(s, np.int64) for s in rows["set"]]
+        ids, found = rows["rep"].to_numpy(), []
+        for group in _groups(rows):
+            order = sorted(group, key=lambda i: (sets[i][0], len(sets[i])))
             labels = SignatureTree([sets[i] for i in order]).join(percent)
-            found.append(pd.DataFrame({"a": ids, "b": ids[labels]}))
-        links = pd.concat(found)
-        return links[links["a"] != links["b"]]
+            found.append(np.stack([ids[order], ids[order][labels]]))
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": a[a != b], "b": b[a != b]})
+
+    return dealt.groupBy("task").applyInPandas(link, "a long, b long")
 
-    return dealt.withColumn("task", task).groupBy("task").applyInPandas(link, "a long, b long")
+
+SUMMARY = "_id long, n_shingles long, class struct<a: long, b: long>, prefix array<long>"
+
+
+def summaries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Size, class and smallest shingles of each text's set; equal sets have equal classes.
+
+    Two sets of the wanted similarity have one of these smallest shingles in common.
+    """
+    for batch in batches:
+        rows = []
+        for tokens in shingle_sets(batch.column(1), WIDTH):
+            a, b = (int(mix(tokens.view(np.uint64), salt).sum(dtype=np.uint64).view(np.int64)) for salt in (21, 22))
+            prefix = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
+            rows.append((len(tokens), {"a": a, "b": b}, tokens[:prefix]))
+        sizes, classes, prefixes = zip(*rows) if rows else ((), (), ())
+        pair = pa.struct([("a", pa.int64()), ("b", pa.int64())])
+        columns = [pa.array(sizes, pa.int64()), pa.array(classes, pair), pa.array(prefixes, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["_id", "n_shingles", "class", "prefix"])
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -144,24 +216,24 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     count as one document with the links of all its texts. A row with a NULL key is not linked.
     """
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
-    size = F.size("set")
-    prefix = F.slice("set", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    sets = texts.select("_id", shingles(F.col("_text")).alias("set")).select(
-        "_id",
-        size.cast("long").alias("n_shingles"),
-        F.struct(F.xxhash64("set"), F.xxhash64(F.lit(1), "set")).alias("class"),
-        F.when(size > 0, prefix).alias("prefix"),
-    )
-    sets = stage(sets, "shingle-sets")
+    sets = stage(texts.mapInArrow(lambda batches: summaries(batches, percent), SUMMARY), "shingle-sets")
     classes = sets.filter("n_shingles > 0 AND _id IS NOT NULL").groupBy("class")
-    classes = stage(classes.agg(F.min("_id").alias("rep"), F.any_value("prefix").alias("prefix")), "shingle-classes")
-
-    tokens = classes.select("rep", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("who"), F.min("rep").alias("first")
-    )
-    groups = shared.filter("n > 1").groupBy("n", "who", "first").agg(F.min("token").alias("token"))
-    members = stage(tokens.join(groups.select("token", "n"), "token"), "shared-shingles")
+    smallest = F.min_by(F.struct("n_shingles", "prefix"), "_id").alias("s")
+    reps = classes.agg(F.min("_id").alias("rep"), smallest)
+    reps = stage(reps.select("rep", F.col("s.n_shingles").alias("size"), F.col("s.prefix").alias("prefix")), "shingle-classes")
+    tokens = reps.select("rep", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stage(tokens.join(shared, "token"), "shared-shingles")
+
+    # Of two similar sets the smaller has at most a ninth of its shingles (for 80 %) to itself.
+    counts = members.groupBy("rep").agg(F.count("*").alias("shared"))
+    most = F.col("size") * (100 - percent) / (100 + percent)
+    rich = reps.join(counts, "rep").filter(F.size("prefix") - F.col("shared") <= most).select("rep", F.lit(True).alias("rich"))
+    lists = members.join(rich, "rep", "left").groupBy("token", "n")
+    lists = lists.agg(F.bit_xor(F.xxhash64("rep")).alias("who"), F.min("rep").alias("first"), F.bool_or("rich").alias("rich"))
+    groups = lists.filter("rich").groupBy("n", "who", "first").agg(F.min("token").alias("token"))
+    members = stage(members.join(groups.select("token"), "token"), "similar-classes")
+    members = stage(_comparable(members.withColumn("part", F.col("rep")), reps, percent), "similar-classes")
 
     # The largest group of each class links most near copies; others follow where links may be left.
     largest = members.groupBy("rep").agg(F.max_by(F.struct("token", "n"), F.struct("n", "token")).alias("g"))
@@ -169,11 +241,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     known = stage(connected_components(first), "near-components")
     placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("part", F.coalesce("component", "rep"))
     open_ = placed.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
-    rest = stage(members.join(open_.select("token"), "token"), "open-shingles")
+    rest = stage(placed.join(open_.select("token"), "token").select("rep", "part", "token", "n"), "open-shingles")
+    rest = stage(_comparable(rest, reps, percent), "open-shingles")
     links = first.unionByName(stage(_links(rest, texts, percent), "near-links"))
     final = stage(connected_components(links), "near-components")
 
-    named = classes.join(final, F.col("rep") == F.col("node"), "left")
+    named = classes.agg(F.min("_id").alias("rep")).join(final, F.col("rep") == F.col("node"), "left")
     named = stage(named.select("class", F.coalesce("component", "rep").alias("component_id")), "named-classes")
     linked = F.when((F.col("n_shingles") > 0) & F.col("_id").isNotNull(), F.col("component_id")).otherwise(F.col("_id"))
     return sets.join(named, "class", "left").select(F.col("_id").alias("doc_id"), "n_shingles", linked.alias("component_id"))
