@@ -13,6 +13,7 @@ from paylens.llm import (
     masked_scoring,
     near_copies,
     quality_rules,
+    repeated_spans,
     source_mix,
     token_shards,
     url_filter,
@@ -106,3 +107,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur elsewhere too."""
+    return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
