@@ -51,8 +51,7 @@ JOBS: dict[str, Job] = {
         features.build_payment_features,
         features.build_payment_features_raw,
         features.build_payment_features_orc,
-        features.build_payment_features_capped,
-        features.build_payment_features_fnv,
+        features.build_payment_features_64bit,
         features.feature_code_book,
         features.hash_collisions,
         features.column_info,

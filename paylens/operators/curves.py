@@ -103,7 +103,7 @@ def areas(points: DataFrame, group: str) -> DataFrame:
     return points.groupBy(group).agg(
         (F.first("P") + F.first("N")).alias("rows"),
         F.first("P").alias("positives"),
-        (F.sum(F.col("neg") * (F.col("tp_before") + F.col("pos") / 2.0)) / (F.first("P") * F.first("N"))).alias("auroc"),
+        (F.sum(F.col("neg").cast("double") * (F.col("tp_before") + F.col("pos") / 2.0)) / (F.first("P").cast("double") * F.first("N").cast("double"))).alias("auroc"),
         F.sum(F.col("pos") / F.col("P") * (prec + prev_prec) / 2.0).alias("aupr"),
     )
 

@@ -176,7 +176,7 @@ def density_grid(
             continue
         sx = (s["ssx"] / (n - 1)) ** 0.5
         sy = (s["ssy"] / (n - 1)) ** 0.5
-        if sx == 0 or sy == 0:
+        if s["x0"] == s["x1"] or s["y0"] == s["y1"]:
             continue
         shrink = n ** (-1.0 / 6.0)
         params.append((s[by], n, sx * shrink, sy * shrink, s["x0"], s["x1"], s["y0"], s["y1"]))

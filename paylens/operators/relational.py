@@ -63,11 +63,6 @@ def preview(df: DataFrame, n: int = 3, order: Sequence[Column] | None = None) ->
     return df.orderBy(*order).limit(n) if order else df.limit(n)
 
 
-def cap_rows(df: DataFrame, n: int) -> DataFrame:
-    """At most ``n`` rows; which rows is left open."""
-    return df.limit(n)
-
-
 def sort_desc(df: DataFrame, by: str, tie: str) -> DataFrame:
     """Full sort, largest first (NULL last), ties broken by ``tie`` ascending."""
     return df.orderBy(F.col(by).desc_nulls_last(), F.col(tie).asc())

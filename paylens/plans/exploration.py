@@ -52,7 +52,8 @@ def explore_feature_table(spark: SparkSession, data_dir: str, workspace: Workspa
 
 def transposed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few complete feature rows from a 1% sample (seed 83), one output row per column."""
-    rows = sample_rows(payment_features(read_table(spark, data_dir, GENERAL)), 0.01, SAMPLE_SEED).dropna().limit(5)
+    sample = payment_features(sample_rows(read_table(spark, data_dir, GENERAL), 0.01, SAMPLE_SEED)).dropna()
+    rows = sample.orderBy(F.rand(SAMPLE_SEED)).limit(5)
     values = [c for c in rows.columns if c != "record_id"]
     return rows.select("record_id", *[F.col(c).cast("double").alias(c) for c in values]).unpivot(
         "record_id", values, "column_name", "value"
@@ -73,7 +74,7 @@ def interactive_dispute_model(spark: SparkSession, data_dir: str, workspace: Wor
     report += [("summary", k, s[k]) for k in ("total", "undisputed", "disputed")]
 
     rows = model_rows(general)
-    sample = sample_rows(rows, 0.01, SAMPLE_SEED).persist()
+    sample = model_rows(sample_rows(general, 0.01, SAMPLE_SEED)).persist()
     try:
         report.append(("sample", "rows", sample.count()))
         small = rows.select(LABEL, F.col("auszahlung_euro").cast("int").alias("euro")).filter(F.col("euro") < 50)

@@ -8,13 +8,9 @@ The builds:
 * ``build_payment_features_raw`` / ``_orc``: from quote-blind release lines, as plain delimited
   text tables read them (quotes kept, the ZIP code read from its second character, the "month"
   from the third character of the date on).
-* ``build_payment_features_capped``: the raw build capped at 250,000 lines, amount through float.
-* ``build_payment_features_fnv``: English names, 64-bit FNV-1a codes, the quoted month prefix,
-  capped at 100,000 lines.
+* ``build_payment_features_64bit``: English names, 64-bit FNV-1a codes, the quoted month prefix.
 
-Every build is a single projection over a scan: no shuffle, so it scales with the number of
-tasks. The capped builds take their lines first and spread them over the cluster again before
-hashing, so the hashing never runs in the single task that a global limit ends in.
+Every build is a single projection over a scan: no shuffle, so it scales with the number of tasks.
 """
 
 from __future__ import annotations
@@ -40,8 +36,6 @@ from paylens.workspace import Workspace
 FEATURE_TABLE = "abrechnungen"
 MODEL_FEATURES = ["fachgebiet", "krankenhaus_oder_arzt", "medikament", "bundesland", "auszahlung_monat", "auszahlung_euro"]
 LABEL = "strittig"
-RAW_CAP = 250_000
-FNV_CAP = 100_000
 
 # Release field positions (1-based) of the columns the raw builds read.
 RAW_POSITIONS = {
@@ -125,16 +119,6 @@ def raw_features(raw: DataFrame, amount: F.Column) -> DataFrame:
     )
 
 
-def _capped(spark: SparkSession, raw: DataFrame, cap: int) -> DataFrame:
-    """The first ``cap`` lines by ``line_id``, spread over the cluster again for the per-row work.
-
-    Taking the lowest ids (a per-partition top-k, not a sort) makes the choice repeatable, so a
-    recomputed task after a lost executor selects exactly the same lines.
-    """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return raw.orderBy("line_id").limit(cap).repartition(parts, "line_id")
-
-
 def build_payment_features_raw(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Feature table from quote-blind general payment lines, overwritten as Parquet."""
     ws = workspace or Workspace.fresh(spark)
@@ -149,16 +133,6 @@ def build_payment_features_orc(spark: SparkSession, data_dir: str, workspace: Wo
     return ws.recreate_and_overwrite(raw_features(raw, raw_amount().cast("int")), "abrechnungen_orc", "orc")
 
 
-def build_payment_features_capped(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, cap: int = RAW_CAP
-) -> DataFrame:
-    """Quote-blind feature table of at most ``cap`` lines, the amount through float into a double."""
-    ws = workspace or Workspace.fresh(spark)
-    raw = _capped(spark, raw_general_lines(read_table(spark, data_dir, LINES)), cap)
-    feats = raw_features(raw, amount_as_float(raw_amount()).cast("double"))
-    return ws.overwrite_into(feats, "abrechnungen_capped", "parquet")
-
-
 def fnv_features(raw: DataFrame) -> DataFrame:
     """English-named features with 64-bit FNV-1a codes and the quoted month prefix."""
     return raw.select(
@@ -175,13 +149,10 @@ def fnv_features(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_payment_features_fnv(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, cap: int = FNV_CAP
-) -> DataFrame:
-    """English-named 64-bit feature table of at most ``cap`` lines, created as Parquet from the query."""
+def build_payment_features_64bit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """English-named 64-bit feature table of all general payment lines, created as Parquet."""
     ws = workspace or Workspace.fresh(spark)
-    raw = _capped(spark, raw_general_lines(read_table(spark, data_dir, LINES)), cap)
-    return ws.save(fnv_features(raw), "cmsml", "parquet")
+    return ws.save(fnv_features(raw_general_lines(read_table(spark, data_dir, LINES))), "cmsml", "parquet")
 
 
 CODED_COLUMNS = ["physician_specialty", "covered_recipient_type", "associated_drug_or_biological_ndc_1", "recipient_state"]

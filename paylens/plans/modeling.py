@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import model as M
+from paylens.operators.curves import error_rate_rmse
 from paylens.plans.evaluation import evaluate_scores
 from paylens.plans.features import LABEL, MODEL_FEATURES, model_rows
 from paylens.plans.sampling import SAMPLE_SEED, SPLIT_SEED, assign_split, sample_rows
@@ -80,7 +81,7 @@ def training_auroc(model: PipelineModel, rows: DataFrame) -> float | None:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training ROC area of the six-feature model against a specialty-and-drug model, on one 1% sample."""
-    sample = sample_rows(_rows(spark, data_dir), 0.01, SAMPLE_SEED).persist()
+    sample = model_rows(sample_rows(read_table(spark, data_dir, GENERAL), 0.01, SAMPLE_SEED)).persist()
     try:
         n = sample.count()
         out = []
@@ -101,6 +102,7 @@ def run_experiment(rows: DataFrame, max_iter: int, reg_param: float, seed: int)
     model = M.fit(train, MODEL_FEATURES, LABEL, max_iter, reg_param)
     scored = M.score(model, test).withColumn("_g", F.lit(1))
     metrics = evaluate_scores(scored, "_g", "probability", LABEL).first()
+    errors = error_rate_rmse(scored, "_g", "probability", LABEL).first()
     counts = assign_split(rows, seed).groupBy().agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows")
     ).first()
@@ -109,7 +111,7 @@ def run_experiment(rows: DataFrame, max_iter: int, reg_param: float, seed: int)
         "reg_param": float(reg_param),
         "train_rows": counts["train_rows"],
         "test_rows": counts["test_rows"],
-        "rmse": None if metrics is None else metrics["rmse"],
+        "rmse": None if errors is None else errors["rmse"],
         "auroc": None if metrics is None else metrics["auroc"],
         "aupr": None if metrics is None else metrics["aupr"],
     }

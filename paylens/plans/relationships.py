@@ -221,33 +221,41 @@ GROUP BY 1, 2
 
 
 def recipient_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Physicians whose recipient states differ across their payment and ownership records.
+    """Physicians whose set of recipient states differs between the tables that list them.
 
-    The (physician, state) pairs of the three tables are de-duplicated with partial aggregation
-    first, so each physician's list holds its distinct states (a few at most), never its rows.
+    The (table, physician, state) rows are de-duplicated with partial aggregation first, so each
+    physician's lists hold its distinct states (a few at most), never its rows.
     """
     def pairs(name: str) -> DataFrame:
         df = read_table(spark, data_dir, name)
-        return df.select(PHYSICIAN_ID, "recipient_state").filter(
+        return df.select(F.lit(name).alias("table"), PHYSICIAN_ID, "recipient_state").filter(
             F.col(PHYSICIAN_ID).isNotNull() & (F.col(PHYSICIAN_ID) != "") & F.col("recipient_state").isNotNull()
         )
 
     seen = pairs(GENERAL).unionByName(pairs(RESEARCH)).unionByName(pairs(OWNERSHIP)).distinct()
     return (
-        seen.groupBy(PHYSICIAN_ID)
-        .agg(F.count(F.lit(1)).alias("states"), F.array_sort(F.collect_list("recipient_state")).alias("state_values"))
-        .filter(F.col("states") > 1)
+        seen.groupBy(PHYSICIAN_ID, "table")
+        .agg(F.array_sort(F.collect_list("recipient_state")).alias("listed"))
+        .groupBy(PHYSICIAN_ID)
+        .agg(F.collect_set("listed").alias("sets"))
+        .filter(F.size("sets") > 1)
+        .withColumn("state_values", F.array_sort(F.array_distinct(F.flatten("sets"))))
+        .select(PHYSICIAN_ID, F.size("state_values").cast("long").alias("states"), "state_values")
     )
 
 
 RECIPIENT_STATE_DRIFT_SQL = """
 WITH p AS (
-  SELECT physician_profile_id, recipient_state FROM general_payments
-  UNION SELECT physician_profile_id, recipient_state FROM research_payments
-  UNION SELECT physician_profile_id, recipient_state FROM ownership_interests)
-SELECT physician_profile_id, COUNT(*) AS states, list_sort(list(recipient_state)) AS state_values
-FROM p WHERE physician_profile_id IS NOT NULL AND physician_profile_id <> '' AND recipient_state IS NOT NULL
-GROUP BY 1 HAVING COUNT(*) > 1
+  SELECT 1 AS t, physician_profile_id, recipient_state FROM general_payments
+  UNION SELECT 2, physician_profile_id, recipient_state FROM research_payments
+  UNION SELECT 3, physician_profile_id, recipient_state FROM ownership_interests),
+s AS (
+  SELECT t, physician_profile_id, list_sort(list(recipient_state)) AS listed
+  FROM p WHERE physician_profile_id IS NOT NULL AND physician_profile_id <> '' AND recipient_state IS NOT NULL
+  GROUP BY 1, 2)
+SELECT physician_profile_id, CAST(len(list_distinct(flatten(list(listed)))) AS BIGINT) AS states,
+       list_sort(list_distinct(flatten(list(listed)))) AS state_values
+FROM s GROUP BY 1 HAVING COUNT(DISTINCT listed) > 1
 """
 
 
@@ -256,9 +264,10 @@ INVESTIGATOR_IDS = [f"principal_investigator_{n}_profile_id" for n in range(1, 6
 
 def research_study_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and principal investigator: research payments and amount, and the investigator's
-    general payments and amount (each general payment counted once)."""
-    research = read_table(spark, data_dir, RESEARCH)
-    listed = research.select(
+    general payments and amount. A research record delivered more than once counts once; general
+    payments count as often as they are stored."""
+    research = read_table(spark, data_dir, RESEARCH).select("record_id", "name_of_study", AMOUNT, *INVESTIGATOR_IDS)
+    listed = research.dropDuplicates(["record_id"]).select(
         "name_of_study",
         F.col(AMOUNT).alias("amount"),
         F.explode(F.array_distinct(F.array(*[F.col(c) for c in INVESTIGATOR_IDS]))).alias("investigator"),
@@ -285,7 +294,7 @@ def research_study_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 RESEARCH_STUDY_TOTALS_SQL = """
 WITH listed AS (
   SELECT DISTINCT r.rid, name_of_study, total_amount_of_payment_usdollars AS amount, inv AS investigator
-  FROM (SELECT row_number() OVER () AS rid, * FROM research_payments) r,
+  FROM (SELECT DISTINCT ON (record_id) record_id AS rid, * FROM research_payments) r,
        unnest([principal_investigator_1_profile_id, principal_investigator_2_profile_id,
                principal_investigator_3_profile_id, principal_investigator_4_profile_id,
                principal_investigator_5_profile_id]) AS t(inv)
@@ -303,27 +312,28 @@ FROM s LEFT JOIN g ON s.investigator = g.investigator
 
 
 def ownership_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per physician and payer: interests, amount invested, value of the interests and their ratio."""
+    """Per physician and payer: interests, amount invested, value of the interests and their ratio.
+
+    The ratio is taken over the interests that state both amounts. Repeated records count each time.
+    """
     ownership = read_table(spark, data_dir, OWNERSHIP)
     per_pair = ownership.groupBy(PHYSICIAN_ID, PAYER).agg(
         F.count(F.lit(1)).alias("interests"),
         F.sum(INVESTED).cast("decimal(38,3)").alias("invested"),
         F.sum("value_of_interest").cast("decimal(38,3)").alias("value"),
+        F.sum(F.when(F.col("value_of_interest").isNotNull(), F.col(INVESTED))).cast("double").alias("_invested"),
+        F.sum(F.when(F.col(INVESTED).isNotNull(), F.col("value_of_interest"))).cast("double").alias("_value"),
     )
-    return per_pair.select(
-        "*",
-        F.when(F.col("invested") != 0, F.col("value").cast("double") / F.col("invested").cast("double")).alias(
-            "value_to_invested"
-        ),
-    )
+    ratio = F.when(F.col("_invested") != 0, F.col("_value") / F.col("_invested"))
+    return per_pair.withColumn("value_to_invested", ratio).drop("_invested", "_value")
 
 
 OWNERSHIP_VALUE_CHANGE_SQL = """
 SELECT physician_profile_id, manufacturer_or_gpo_making_payment_id, COUNT(*) AS interests,
        CAST(SUM(total_amount_invested_usdollars) AS DECIMAL(38,3)) AS invested,
        CAST(SUM(value_of_interest) AS DECIMAL(38,3)) AS value,
-       CASE WHEN SUM(total_amount_invested_usdollars) <> 0
-            THEN CAST(SUM(value_of_interest) AS DOUBLE) / CAST(SUM(total_amount_invested_usdollars) AS DOUBLE) END
+       CAST(SUM(value_of_interest) FILTER (total_amount_invested_usdollars IS NOT NULL) AS DOUBLE)
+         / NULLIF(CAST(SUM(total_amount_invested_usdollars) FILTER (value_of_interest IS NOT NULL) AS DOUBLE), 0)
          AS value_to_invested
 FROM ownership_interests GROUP BY 1, 2
 """

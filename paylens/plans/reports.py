@@ -145,7 +145,7 @@ def exceeds(general: DataFrame, research: DataFrame, ownership: DataFrame, k: in
     per_id = (
         ranked.select(
             PHYSICIAN_ID,
-            (F.col("ng") * above).alias("pairs"),
+            (F.col("ng").cast("decimal(19,0)") * above.cast("decimal(19,0)")).alias("pairs"),
             (F.col("amount") * F.col("ng") * above).alias("gen"),
             (F.col("amount") * F.col("nr") * below).alias("res"),
         )

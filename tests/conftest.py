@@ -31,10 +31,9 @@ def spark(scratch: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

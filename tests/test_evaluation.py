@@ -3,6 +3,7 @@ import math
 import pytest
 
 from oracle import assert_same
+from paylens.operators.curves import areas
 from paylens.operators import curves
 from paylens.plans import evaluation
 
@@ -79,3 +80,12 @@ def test_many_distinct_scores_thin_to_bound(spark):
     df = spark.createDataFrame(rows, "model_version string, probability double, strittig int")
     pts = curves.cumulative_points(df, "model_version", "probability", "strittig")
     assert curves.thinned_roc(pts, "model_version").count() <= 1002
+
+
+def test_areas_of_billions_of_rows(spark):
+    n = 4_000_000_000
+    points = spark.createDataFrame(
+        [("v", 1, n, 0, 0, 0, n, 0), ("v", 2, 0, n, n, 0, n, n)],
+        "g string, point int, pos long, neg long, tp_before long, fp_before long, tp long, fp long",
+    ).selectExpr("*", f"{n} AS P", f"{n} AS N")
+    assert areas(points, "g").first()["auroc"] == 1.0

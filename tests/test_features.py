@@ -64,8 +64,7 @@ def test_code_book_and_collisions(spark, odd):
 def test_raw_and_fnv_builds(spark, sf0001):
     raw = features.build_payment_features_raw(spark, sf0001)
     orc = features.build_payment_features_orc(spark, sf0001)
-    capped = features.build_payment_features_capped(spark, sf0001, cap=50)
-    fnv = features.build_payment_features_fnv(spark, sf0001, cap=40)
+    fnv = features.build_payment_features_64bit(spark, sf0001)
     _, lines = duck_rows(
         sf0001, "SELECT line_id, line FROM payment_file_lines WHERE regexp_full_match(file_name, 'OP_DTL_GNRL_P.*\\.csv')"
     )
@@ -84,6 +83,6 @@ def test_raw_and_fnv_builds(spark, sf0001):
     assert got == {k: v[:4] for k, v in by_id.items()}
     assert orc.count() == len(by_id)
     assert orc.schema == raw.schema
-    assert capped.count() == 50 and fnv.count() == 40
+    assert fnv.count() == len(by_id)
     for r in fnv.collect():
         assert r["pmtmonth"] == by_id[r["line_id"]][4]

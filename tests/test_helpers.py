@@ -4,7 +4,6 @@ from paylens import layouts
 from paylens.functions.columns import amount_as_float, date_tail, month_key, payment_month, zip5
 from paylens.functions.hashing import encode32, encode_columns
 from paylens.operators.relational import (
-    cap_rows,
     filter_below,
     filter_exceeds,
     filter_not_blank,
@@ -55,7 +54,6 @@ def test_relational_helpers(spark):
     assert [tuple(r) for r in value_counts(df, "k").collect()][0] == ("a", 2)
     assert filter_not_blank(df, "k").count() == 4
     assert filter_below(df, "v", 3).count() == 2
-    assert cap_rows(df, 2).count() == 2
     assert row_count(df).first()["rows"] == 5
     pairs = spark.createDataFrame([(2, 1), (1, 2), (None, 1), (3, None)], "a int, b int")
     assert [tuple(r) for r in filter_exceeds(pairs, "a", "b").collect()] == [(2, 1)]

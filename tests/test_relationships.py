@@ -43,3 +43,24 @@ def test_ownership_and_mix_match_sql(spark, odd):
 
 def test_teaching_hospital_totals_match_sql(spark, odd):
     assert_same(rel.teaching_hospital_totals(spark, odd), odd, rel.TEACHING_HOSPITAL_TOTALS_SQL)
+
+
+def test_states_must_differ_between_tables(spark, tmp_path):
+    schema = "physician_profile_id string, recipient_state string"
+    rows = {
+        "general_payments": [("1", "TX"), ("1", "NY"), ("2", "TX"), ("3", "TX"), ("3", "NY")],
+        "research_payments": [("2", "NY"), ("3", "NY"), ("3", "TX"), (None, "NY")],
+        "ownership_interests": [("3", "TX"), ("3", "NY"), ("2", None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in rel.recipient_state_drift(spark, str(tmp_path)).collect()] == [("2", 2, ["NY", "TX"])]
+
+
+def test_value_ratio_uses_interests_with_both_amounts(spark, tmp_path):
+    rows = [("1", "p", 100, 150), ("1", "p", 900, None), ("1", "p", None, 70), ("2", "p", None, 5)]
+    columns = ["physician_profile_id", "manufacturer_or_gpo_making_payment_id"]
+    columns += ["total_amount_invested_usdollars", "value_of_interest"]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/ownership_interests.parquet")
+    found = rel.ownership_value_change(spark, str(tmp_path)).collect()
+    assert {r[0]: r["value_to_invested"] for r in found} == {"1": 1.5, "2": None}
