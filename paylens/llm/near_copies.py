@@ -240,7 +240,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     first = stage(_links(largest.select("rep", "g.*"), texts, percent), "near-links")
     known = stage(connected_components(first), "near-components")
     placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("part", F.coalesce("component", "rep"))
-    open_ = placed.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
+    # A group is done if its classes are linked, or have all been compared in one larger group.
+    chosen = placed.join(largest.select("rep", F.col("g.token").alias("in")), "rep").groupBy("token")
+    ends = [f(c).alias(n) for c in ("part", "in") for f, n in ((F.min, f"{c}_lo"), (F.max, f"{c}_hi"))]
+    open_ = chosen.agg(*ends).filter("part_lo < part_hi AND in_lo < in_hi")
     rest = stage(placed.join(open_.select("token"), "token").select("rep", "part", "token", "n"), "open-shingles")
     rest = stage(_comparable(rest, reps, percent), "open-shingles")
     links = first.unionByName(stage(_links(rest, texts, percent), "near-links"))
