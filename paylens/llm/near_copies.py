@@ -1,9 +1,11 @@
 """Groups of near copies: texts whose sets of five-word shingles have a Jaccard similarity of 0.8.
 
-Texts with equal sets are one class and are compared once. Two similar sets share one of their
-smallest shingles (prefix filter), so only classes with such a shingle in common are compared, and
-only where one of them shares enough of its smallest shingles with others at all. Each group is joined with itself by a signature tree: its nodes hold the combined token bitmaps
-and the range of sizes of the sets below, which bound the overlap of any two sets of two nodes.
+Texts with equal sets are one class and are compared once. Shingles are ordered from rare to common.
+Two similar sets share one of their first shingles (prefix filter), so only classes with such a
+shingle in common are compared, and only where one of them shares enough of its first shingles with
+others at all. Each group is joined with itself by a signature tree: its nodes hold the combined
+token bitmaps and the range of sizes of the sets below, which bound the overlap of any two sets of
+two nodes.
 Pairs of nodes that cannot reach the similarity, or that are linked already, are skipped.
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
 from paylens.llm.staging import stage
-from paylens.llm.shingle_sets import shingle_sets
+from paylens.llm.shingle_sets import shingle_levels, shingle_sets
 from paylens.llm.token_shards import mix
 
 WIDTH = 5
@@ -159,7 +161,7 @@ def _comparable(members: DataFrame, classes: DataFrame, percent: int) -> DataFra
     return dealt.groupBy("task").applyInPandas(test, "rep long, token long, n long").distinct()
 
 
-def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets within each group ``(token, n, rep)``."""
     lists = members.groupBy("rep").agg(F.collect_list(F.struct("token", "n")).alias("groups"))
     found = texts.join(lists, F.col("_id") == F.col("rep")).select("rep", "groups", "_text")
@@ -168,7 +170,7 @@ def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sets = pa.array([s.tobytes() for s in shingle_sets(part.column(2), WIDTH)], pa.binary())
+                sets = pa.array([s.tobytes() for s in shingle_sets(part.column(2), WIDTH, levels)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], ["rep", "groups", "set"])
 
     schema = found.select("rep", "groups", F.lit(b"").alias("set")).schema
@@ -191,14 +193,14 @@ def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 SUMMARY = "_id long, n_shingles long, class struct<a: long, b: long>, prefix array<long>"
 
 
-def summaries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def summaries(batches: Iterator[pa.RecordBatch], levels: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """Size, class and smallest shingles of each text's set; equal sets have equal classes.
 
     Two sets of the wanted similarity have one of these smallest shingles in common.
     """
     for batch in batches:
         rows = []
-        for tokens in shingle_sets(batch.column(1), WIDTH):
+        for tokens in shingle_sets(batch.column(1), WIDTH, levels):
             a, b = (int(mix(tokens.view(np.uint64), salt).sum(dtype=np.uint64).view(np.int64)) for salt in (21, 22))
             prefix = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
             rows.append((len(tokens), {"a": a, "b": b}, tokens[:prefix]))
@@ -216,7 +218,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     count as one document with the links of all its texts. A row with a NULL key is not linked.
     """
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
-    sets = stage(texts.mapInArrow(lambda batches: summaries(batches, percent), SUMMARY), "shingle-sets")
+    levels = shingle_levels(texts.select("_text"), WIDTH)
+    sets = stage(texts.mapInArrow(lambda batches: summaries(batches, levels, percent), SUMMARY), "shingle-sets")
     classes = sets.filter("n_shingles > 0 AND _id IS NOT NULL").groupBy("class")
     smallest = F.min_by(F.struct("n_shingles", "prefix"), "_id").alias("s")
     reps = classes.agg(F.min("_id").alias("rep"), smallest)
@@ -237,7 +240,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
 
     # The largest group of each class links most near copies; others follow where links may be left.
     largest = members.groupBy("rep").agg(F.max_by(F.struct("token", "n"), F.struct("n", "token")).alias("g"))
-    first = stage(_links(largest.select("rep", "g.*"), texts, percent), "near-links")
+    first = stage(_links(largest.select("rep", "g.*"), texts, levels, percent), "near-links")
     known = stage(connected_components(first), "near-components")
     placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("part", F.coalesce("component", "rep"))
     # A group is done if its classes are linked, or have all been compared in one larger group.
@@ -246,7 +249,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     open_ = chosen.agg(*ends).filter("part_lo < part_hi AND in_lo < in_hi")
     rest = stage(placed.join(open_.select("token"), "token").select("rep", "part", "token", "n"), "open-shingles")
     rest = stage(_comparable(rest, reps, percent), "open-shingles")
-    links = first.unionByName(stage(_links(rest, texts, percent), "near-links"))
+    links = first.unionByName(stage(_links(rest, texts, levels, percent), "near-links"))
     final = stage(connected_components(links), "near-components")
 
     named = classes.agg(F.min("_id").alias("rep")).join(final, F.col("rep") == F.col("node"), "left")
