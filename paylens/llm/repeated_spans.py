@@ -3,7 +3,7 @@
 Every string of 200 bytes has an anchor, the piece of it with the smallest hash, so equal strings
 have equal anchors. Runs of strings with one anchor are segments; segments meet by their anchor's
 hash. Equal segments are counted. Where different segments share an anchor, a suffix array over
-them shows which of their strings are equal. It is built by grouping suffixes by their Lyndon
+the runs of bytes in which they agree or differ shows which of their strings are equal. It is built by grouping suffixes by their Lyndon
 prefixes, from the largest group down, with previous-smaller pointers (Baier, 2016).
 """
 
@@ -25,6 +25,8 @@ from paylens.llm.token_shards import mix
 LENGTH = 200
 ANCHOR = 40
 TASK_ROWS = 2000
+#: A byte that UTF-8 never has.
+PAD = 255
 BASE = np.uint64(0x9FB21C651E98DF25)
 CODES = mix(np.arange(256), 31)
 
@@ -80,11 +82,22 @@ def suffix_array(text: list[int]) -> list[int]:
     return result
 
 
+def first_smallest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest hash, by its upper half, in each window of ``width``."""
+    least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def segments(text: bytes) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, anchor hash and content hash of each segment of a text."""
+    """First start, number of starts, anchor's place, its hash and the content's of each segment."""
     n = len(text) - LENGTH + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     data = np.frombuffer(text, np.uint8)
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(data), BASE))))
@@ -93,32 +106,72 @@ def segments(text: bytes) -> tuple[np.ndarray, ...]:
         hashed = lambda a, b: (upto[b] - upto[a]) * inverse[a]
         places = np.arange(len(data) - ANCHOR + 1)
         anchors = mix(hashed(places, places + ANCHOR), 32)
-        width = LENGTH - ANCHOR + 1
-        anchor = np.arange(n) + np.lib.stride_tricks.sliding_window_view(anchors, width).argmin(1)
+        anchor = first_smallest(anchors, LENGTH - ANCHOR + 1)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         count = np.diff(np.append(first, n))
         at = anchor[first]
         content = mix(hashed(first, first + count - 1 + LENGTH) + (at - first).astype(np.uint64) * BASE, 33)
-    return first, count, anchors[at].view(np.int64), content.view(np.int64)
-
-
-def equal_strings(contents: list[bytes]) -> Iterator[tuple[int, int]]:
-    """``(content, start)`` of every string of 200 bytes that several of the ``contents`` have."""
-    text: list[int] = []
-    whole, owner, begin = b"", [], []
-    for i, content in enumerate(contents):
-        owner += [i] * (len(content) + 1)
-        begin.append(len(text))
-        text += [byte + 2 for byte in content] + [1]
-        whole += content + b"\0"
-    fits = lambda p: p < len(owner) and p - begin[owner[p]] + LENGTH <= len(contents[owner[p]])
-    last, found = None, set()
-    for p in suffix_array([*text, 0]):
-        if fits(p):
-            if last is not None and whole[p : p + LENGTH] == whole[last : last + LENGTH]:
-                found |= {p, last}
-            last = p
-    return ((owner[p], p - begin[owner[p]]) for p in found)
+    return first, count, at - first, anchors[at].view(np.int64), content.view(np.int64)
+
+
+def aligned(contents: list[bytes], places: np.ndarray) -> np.ndarray:
+    """The ``contents`` as rows of bytes with their anchors, at ``places``, in one column."""
+    table = np.full((len(contents), 2 * LENGTH - ANCHOR), PAD, np.uint8)
+    sizes = np.array([len(c) for c in contents])
+    rows = np.repeat(np.arange(len(contents)), sizes)
+    columns = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(LENGTH - ANCHOR - places, sizes)
+    table[rows, columns] = np.frombuffer(b"".join(contents), np.uint8)
+    return table
+
+
+def forks(groups: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(group, column)`` wherever two rows of a group, equal up to there, differ for the first time."""
+    keys = np.concatenate((groups.astype(">u4").view(np.uint8).reshape(-1, 4), table), axis=1)
+    order = np.argsort(np.ascontiguousarray(keys).view(f"S{keys.shape[1]}").ravel())
+    differ = table[order[1:]] != table[order[:-1]]
+    found = np.flatnonzero((groups[order[1:]] == groups[order[:-1]]) & differ.any(1))
+    return groups[order[found]], differ[found].argmax(1)
+
+
+def equal_strings(groups: np.ndarray, contents: list[bytes], places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(content, start, end)`` of all that contents of one group share in strings of 200 bytes.
+
+    Contents of a group have the same anchor, at ``places``, and equal strings lie alike around it.
+    The bytes are cut where any two contents of the group part. Two contents have such a run of
+    bytes in common as a whole or not at all, so the suffix array is built over runs, not bytes.
+    """
+    table, middle = aligned(contents, places), LENGTH - ANCHOR
+    after, before = forks(groups, table[:, middle:]), forks(groups, np.ascontiguousarray(table[:, middle - 1 :: -1]))
+    cuts = np.zeros((groups.max() + 1, table.shape[1]), bool)
+    cuts[:, 0] = True
+    cuts[after[0], middle + after[1]] = True
+    cuts[before[0], middle - before[1]] = True
+    row, column = np.nonzero(cuts[groups])
+    last = np.flatnonzero(np.diff(row, append=-1))
+    end = np.append(column[1:], 0)
+    end[last] = table.shape[1]
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.full(table.shape[1], BASE))
+        upto = np.concatenate((np.zeros((len(table), 1), np.uint64), np.cumsum(CODES[table] * powers, axis=1)), axis=1)
+        runs = mix(upto[row, end] - upto[row, column] + mix(groups[row], 34), 35)
+    symbols = np.unique(runs, return_inverse=True)[1] + 2
+    # A 1 ends each content, and a 0 the text.
+    text = np.append(np.insert(symbols, last + 1, 1), 0)
+    row, column, end = (np.append(np.insert(c, last + 1, c[last]), 0) for c in (row, column, end))
+    order = np.array(suffix_array(text.tolist()))
+    shared = np.zeros(len(text), np.int64)
+    a, b, length = order[:-1], order[1:], 0
+    while len(a):
+        same = (text[a + length] == text[b + length]) & (text[a + length] > 1)
+        a, b, length = a[same], b[same], length + 1
+        shared[a] = shared[b] = length
+    found = np.flatnonzero(shared)
+    owner = row[found]
+    first = (middle - places)[owner]
+    start = np.maximum(column[found] - first, 0)
+    stop = np.minimum(end[found + shared[found] - 1] - first, np.array([len(c) for c in contents])[owner])
+    fits = stop - start >= LENGTH
+    return owner[fits], start[fits], stop[fits]
 
 
 def _spans(pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -143,30 +196,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).cast("long").alias("doc_id"), body)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "start", "starts", "anchor", "content"]
+        names = ["row", "start", "starts", "place", "anchor", "content"]
         for batch in batches:
             for row, data in zip(batch.column(0), batch.column(1)):
                 found = segments(data.as_py())
                 columns = [pa.array([row.as_py()] * len(found[0]), pa.int64()), *(pa.array(c, pa.int64()) for c in found)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "row long, start long, starts long, anchor long, content long"
+    schema = "row long, start long, starts long, place long, anchor long, content long"
     cuts = stage(rows.select("row", "body").mapInArrow(cut, schema), "segments")
-    contents = cuts.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "starts")).alias("at"))
+    contents = cuts.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "starts", "place")).alias("at"))
     contents = stage(contents, "segment-contents")
     several = contents.groupBy("anchor").agg(F.count("*").alias("m"), F.max("n").alias("n")).filter("m > 1")
-    unclear = contents.join(several.select("anchor"), "anchor").select("anchor", "n", "at.*")
-    lists = unclear.groupBy("row").agg(F.collect_list(F.struct("anchor", "n", "start", "starts")).alias("list"))
+    unclear = contents.join(several.select("anchor"), "anchor").select("anchor", "at.*")
+    lists = unclear.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "starts", "place")).alias("list"))
     fetched = rows.dropDuplicates(["row"]).join(lists, "row").select("row", "body", F.explode("list").alias("s"))
     content = F.substring("body", F.col("s.start").cast("int") + 1, (F.col("s.starts") + LENGTH - 1).cast("int"))
     fetched = fetched.select("row", "s.*", content.alias("bytes"), F.pmod(F.xxhash64("s.anchor"), F.lit(contents.count() // TASK_ROWS + 1)).alias("task"))
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, group in task.groupby("anchor", sort=False):
-            row, start = group["row"].tolist(), group["start"].tolist()
-            found += [(row[i], start[i] + p, start[i] + p + LENGTH) for i, p in equal_strings(group["bytes"].tolist())]
-        return pd.DataFrame(found, columns=["row", "start", "end"])
+        groups = np.unique(task["anchor"].to_numpy(), return_inverse=True)[1]
+        owner, start, end = equal_strings(groups, task["bytes"].tolist(), task["place"].to_numpy())
+        first = task["start"].to_numpy()[owner]
+        return pd.DataFrame({"row": task["row"].to_numpy()[owner], "start": first + start, "end": first + end})
 
     partly = fetched.groupBy("task").applyInPandas(compare, "row long, start long, end long")
     copied = cuts.join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
