@@ -2,9 +2,10 @@
 
 Every string of 200 bytes has an anchor, the piece of it with the smallest hash, so equal strings
 have equal anchors. Runs of strings with one anchor are segments; segments meet by their anchor's
-hash. Equal segments are counted. Where different segments share an anchor, a suffix array over
-the runs of bytes in which they agree or differ shows which of their strings are equal. It is built by grouping suffixes by their Lyndon
-prefixes, from the largest group down, with previous-smaller pointers (Baier, 2016).
+hash. Equal segments are counted. Where different segments share an anchor, a suffix array over the
+runs of bytes in which they agree or differ shows which of their strings are equal. It is built by
+grouping suffixes by their Lyndon prefixes, from the largest group down, with previous-smaller
+pointers (Baier, 2016).
 """
 
 from __future__ import annotations
@@ -196,33 +197,38 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).cast("long").alias("doc_id"), body)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "start", "starts", "place", "anchor", "content"]
         for batch in batches:
-            for row, data in zip(batch.column(0), batch.column(1)):
-                found = segments(data.as_py())
-                columns = [pa.array([row.as_py()] * len(found[0]), pa.int64()), *(pa.array(c, pa.int64()) for c in found)]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "row long, start long, starts long, place long, anchor long, content long"
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                found = [segments(data) for data in part.column(1).to_pylist()]
+                start, starts, place, anchor, content = (np.concatenate(c) for c in zip(*found))
+                row = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
+                # The two counts are below 256 each, so one number holds the whole position.
+                columns = [row, start << 16 | starts << 8 | place, anchor, content]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "at", "anchor", "content"])
+
+    schema = "row long, at long, anchor long, content long"
+    start, starts = F.shiftright("at", 16), F.shiftright("at", 8).bitwiseAND(255)
     cuts = stage(rows.select("row", "body").mapInArrow(cut, schema), "segments")
-    contents = cuts.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "starts", "place")).alias("at"))
+    contents = cuts.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("first"))
     contents = stage(contents, "segment-contents")
     several = contents.groupBy("anchor").agg(F.count("*").alias("m"), F.max("n").alias("n")).filter("m > 1")
-    unclear = contents.join(several.select("anchor"), "anchor").select("anchor", "at.*")
-    lists = unclear.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "starts", "place")).alias("list"))
+    unclear = contents.join(several.select("anchor"), "anchor").select("anchor", "first.*")
+    lists = unclear.groupBy("row").agg(F.collect_list(F.struct("anchor", "at")).alias("list"))
     fetched = rows.dropDuplicates(["row"]).join(lists, "row").select("row", "body", F.explode("list").alias("s"))
-    content = F.substring("body", F.col("s.start").cast("int") + 1, (F.col("s.starts") + LENGTH - 1).cast("int"))
-    fetched = fetched.select("row", "s.*", content.alias("bytes"), F.pmod(F.xxhash64("s.anchor"), F.lit(contents.count() // TASK_ROWS + 1)).alias("task"))
+    content = F.substring("body", start.cast("int") + 1, (starts + LENGTH - 1).cast("int")).alias("bytes")
+    task = F.pmod(F.xxhash64("anchor"), F.lit(contents.count() // TASK_ROWS + 1)).alias("task")
+    fetched = fetched.select("row", "body", "s.*").select("row", "at", "anchor", content, task)
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         groups = np.unique(task["anchor"].to_numpy(), return_inverse=True)[1]
-        owner, start, end = equal_strings(groups, task["bytes"].tolist(), task["place"].to_numpy())
-        first = task["start"].to_numpy()[owner]
+        owner, start, end = equal_strings(groups, task["bytes"].tolist(), task["at"].to_numpy() & 255)
+        first = task["at"].to_numpy()[owner] >> 16
         return pd.DataFrame({"row": task["row"].to_numpy()[owner], "start": first + start, "end": first + end})
 
     partly = fetched.groupBy("task").applyInPandas(compare, "row long, start long, end long")
-    copied = cuts.join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
-    copied = copied.select("row", "start", (F.col("start") + F.col("starts") - 1 + LENGTH).alias("end"))
+    copied = cuts.join(contents.filter("n > 1").select("content"), "content")
+    copied = copied.select("row", start.alias("start"), (start + starts - 1 + LENGTH).alias("end"))
     repeats = stage(copied.unionByName(partly), "repeats").groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("pieces"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
