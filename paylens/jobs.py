@@ -19,6 +19,7 @@ from paylens.plans import (
     sampling,
     summaries,
 )
+from paylens.streaming import release_ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,7 +84,9 @@ JOBS: dict[str, Job] = {
         loading.load_release_raw,
         loading.quarantine_malformed_lines,
         loading.load_release_clean,
+        loading.load_release_folder,
         loading.release_to_reports,
+        release_ingest.ingest_release_lines,
         relationships.payer_concentration,
         relationships.physician_monthly_trend,
         relationships.dispute_rate_by_nature,

@@ -1,9 +1,10 @@
 """Loading a release: route files, expose quote-blind text tables, parse, quarantine and store.
 
-A release arrives as CSV lines (``payment_file_lines``). Loading parses every line once, in
-parallel, and stages the parsed records as a table in the workspace; the typed tables, their
-columnar copies, the quarantine and the load counts are all read from that staged table, so a
-lost executor never forces a re-parse of the release and the plan stays short.
+A release arrives as a folder of CSV files or as a table of their lines (``payment_file_lines``).
+Loading parses every line once, in parallel, and stages the parsed records in the workspace, one
+partition per target table; the typed tables, their columnar copies, the quarantine and the load
+counts are all read from there, so a lost executor never forces a re-parse of the release and the
+plan stays short. The staged records are dropped after the load.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from paylens.layouts import COLUMNS, FILE_PATTERNS, GENERAL, OWNERSHIP, PAYMENT_
 from paylens.plans import reports
 from paylens.plans.features import FEATURE_TABLE, payment_features
 from paylens.sources import release
+from paylens.sources.files import read_release_lines
 from paylens.sources.tables import LINES, read_table, table_path
 from paylens.workspace import Workspace
 
@@ -135,6 +137,10 @@ GROUP BY t.table_name
 """
 
 
+REJECTED = ["line_id", "file_name", "line_number", "field_count", "expected_count"]
+STAGED = "release_parsed"
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """Record lines (headers excluded) whose quote-aware field count differs from the layout's."""
     return parsed.filter(~F.col("is_header") & (F.col("field_count") != F.col("expected_count")))
@@ -143,17 +149,18 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Set aside record lines that do not parse to their layout's field count, in a quarantine table."""
     ws = workspace or Workspace.fresh(spark)
-    lines = read_table(spark, data_dir, LINES)
-    parsed = release.parse_release(lines)
-    bad = malformed(parsed).join(lines.select("line_id", "line"), "line_id", "inner")
-    stored = ws.save(bad.select("line_id", "file_name", "line_number", "field_count", "expected_count", "line"), "quarantine")
-    return stored.select("line_id", "file_name", "line_number", "field_count", "expected_count")
+    bad = malformed(release.parse_release(read_table(spark, data_dir, LINES)))
+    return ws.save(bad.select(*REJECTED, "line"), "quarantine").select(*REJECTED)
 
 
 def stage_release(spark: SparkSession, lines: DataFrame, ws: Workspace) -> DataFrame:
-    """Parse every record line once and store the parsed records (headers dropped)."""
-    parsed = release.parse_release(lines).filter(~F.col("is_header"))
-    return ws.save(parsed.drop("is_header"), "release_parsed")
+    """Parse every record line once and store the parsed records (headers dropped).
+
+    The text of a line is kept only where the line is rejected.
+    """
+    parsed = release.parse_release(lines).filter(~F.col("is_header")).drop("is_header")
+    rejected = F.col("field_count") != F.col("expected_count")
+    return ws.save(parsed.withColumn("line", F.when(rejected, F.col("line"))), STAGED, partition_by="target")
 
 
 def typed_rows(staged: DataFrame, table: str) -> DataFrame:
@@ -197,8 +204,13 @@ def store_typed_tables(staged: DataFrame, ws: Workspace) -> dict[str, DataFrame]
 
 
 def load_release(spark: SparkSession, lines: DataFrame, ws: Workspace) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store the typed tables, the quarantine and the load counts of a release."""
     staged = stage_release(spark, lines, ws)
-    return store_typed_tables(staged, ws), load_counts(spark, staged)
+    tables = store_typed_tables(staged, ws)
+    ws.save(staged.filter(F.col("field_count") != F.col("expected_count")).select(*REJECTED, "line"), "quarantine")
+    counts = ws.save(load_counts(spark, staged), "load_counts")
+    spark.sql(f"DROP TABLE {ws.qualified(STAGED)}")
+    return tables, counts
 
 
 def load_release_clean(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -208,6 +220,13 @@ def load_release_clean(spark: SparkSession, data_dir: str, workspace: Workspace
     return counts
 
 
+def load_release_folder(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Load the release files (CSV) in a folder into the three typed tables; rows loaded and rejected."""
+    ws = workspace or Workspace.fresh(spark)
+    _, counts = load_release(spark, read_release_lines(spark, data_dir), ws)
+    return counts
+
+
 REPORTS = ("top_encoded_physicians", "top_physicians", "physician_exposure", "research_exceeds_general")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylens.layouts import FILE_PATTERNS, PAYMENT_TABLES, schema
+from paylens.layouts import COLUMNS, FILE_PATTERNS, GENERAL, PAYMENT_TABLES, schema
 from paylens.sources.release import plain_decimal
 
 CSV_READ_OPTIONS = {
@@ -73,6 +73,21 @@ def load_release_files(spark: SparkSession, folder: str, quote_aware: bool = Tru
     return out
 
 
+def read_release_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files of a folder as ``line_id, file_name, line_number, line``.
+
+    Files are split and read in parallel, so the place of a line in its file is not known: headers,
+    told by the name of their first column, get line number 1, all other lines 0, and ids are NULL.
+    """
+    header = F.lower("value").rlike(f'^\ufeff?"?{COLUMNS[GENERAL][0]}"?(,|$)')
+    return spark.read.text(folder).select(
+        F.lit(None).cast("long").alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        header.cast("long").alias("line_number"),
+        F.col("value").alias("line"),
+    )
+
+
 def use_database(spark: SparkSession, name: str) -> None:
     """Create the namespace if needed and make it the current one."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")

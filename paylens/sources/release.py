@@ -116,7 +116,7 @@ def typed_columns(fields: Column, table: str) -> list[Column]:
 
 def parse_release(lines: DataFrame) -> DataFrame:
     """Route and parse record lines: ``line_id, file_name, line_number, target, fields, field_count,
-    expected_count, is_header``. Lines of files that hold no records are dropped."""
+    expected_count, is_header, line``. Lines of files that hold no records are dropped."""
     routed = lines.withColumn("target", route()).filter(F.col("target").isNotNull())
     return routed.select(
         "line_id",
@@ -125,6 +125,7 @@ def parse_release(lines: DataFrame) -> DataFrame:
         "target",
         csv_fields("line").alias("fields"),
         (F.col("line_number") == F.lit(1)).alias("is_header"),
+        "line",
     ).select(
         "*",
         F.size("fields").alias("field_count"),

@@ -62,12 +62,7 @@ def _replace_partition(df: DataFrame, ws: Workspace, table: str, batch_id: int)
 
 def write_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
     """Parse one micro-batch and replace its partition in every output table."""
-    parsed = (
-        release.parse_release(batch)
-        .filter(~F.col("is_header"))
-        .join(batch.select("line_id", "line"), "line_id", "inner")
-        .persist()
-    )
+    parsed = release.parse_release(batch).filter(~F.col("is_header")).persist()
     try:
         for table in PAYMENT_TABLES:
             fits = parsed.filter((F.col("target") == table) & (F.col("field_count") == F.col("expected_count")))
@@ -106,6 +101,13 @@ def start_release_ingest(
     return writer.start()
 
 
+def ingest_release_lines(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Ingest all line files that have landed in ``data_dir`` since the last call with this workspace."""
+    ws = workspace or Workspace.fresh(spark)
+    start_release_ingest(spark, data_dir, ws).awaitTermination()
+    return ingest_counts(spark, ws)
+
+
 def ingest_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
     """``table_name, loaded, rejected`` from what the ingest has committed so far."""
     parts = []

@@ -39,6 +39,11 @@ class Workspace:
         root = f"{(base or shared_folder(spark)).rstrip('/')}/{prefix}-{tag}"
         return cls(spark, root, f"{prefix}_{tag}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, root: str, database: str = "paylens") -> "Workspace":
+        """A workspace that later sessions open again, given a catalog that outlives the session."""
+        return cls(spark, root, database)
+
     def path(self, name: str) -> str:
         """A location for files that are not catalog tables, such as models and stream state."""
         return f"{self.root}/{name}"
@@ -52,9 +57,9 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
-    def save(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    def save(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: str | None = None) -> DataFrame:
         """Create or replace a managed table from a query and return a reader of it."""
-        df.write.format(fmt).mode("overwrite").saveAsTable(self.qualified(name))
+        df.write.format(fmt).mode("overwrite").saveAsTable(self.qualified(name), partitionBy=partition_by)
         return self.table(name)
 
     def append(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

@@ -119,3 +119,27 @@ def test_release_to_reports(spark, sf001):
 def test_quarantine_and_counts_match_sql(spark, odd):
     assert_same(loading.quarantine_malformed_lines(spark, odd), odd, loading.QUARANTINE_MALFORMED_LINES_SQL)
     assert_same(loading.load_release_clean(spark, odd), odd, loading.LOAD_RELEASE_CLEAN_SQL)
+
+
+def test_release_folder_loads_like_its_lines(spark, odd, tmp_path):
+    files = {}
+    for name, line in duck_rows(odd, "SELECT file_name, line FROM payment_file_lines ORDER BY file_name, line_number")[1]:
+        files.setdefault(name, []).append(line)
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines))
+    a, b = Workspace.fresh(spark), Workspace.fresh(spark)
+    from_table, from_files = loading.load_release_clean(spark, odd, a), loading.load_release_folder(spark, str(tmp_path), b)
+    assert Counter(from_table.collect()) == Counter(from_files.collect())
+    for table in [t + "_p" for t in layouts.PAYMENT_TABLES]:
+        assert Counter(a.table(table).collect()) == Counter(b.table(table).collect())
+    rejected = [Counter(ws.table("quarantine").select("file_name", "line").collect()) for ws in (a, b)]
+    assert rejected[0] == rejected[1] and rejected[0]
+
+
+def test_lines_delivered_twice_are_rejected_twice(spark, tmp_path):
+    # A made-up line with too few fields, stored twice under one id.
+    name = "OP_DTL_GNRL_PGYR2017_P06292018.csv"
+    rows = spark.createDataFrame([(1, name, 2, "a,b")] * 2, "line_id long, file_name string, line_number long, line string")
+    rows.write.parquet(str(tmp_path / "payment_file_lines.parquet"))
+    found = loading.quarantine_malformed_lines(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(1, name, 2, 2, 75)] * 2
