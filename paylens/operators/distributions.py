@@ -7,14 +7,13 @@ bin are a grouped aggregation. Nothing but the figures leaves the executors.
 
 Quantiles are exact (``percentile``, linear interpolation at position ``(n-1)*q``), which keeps
 a per-value count map per group: cheap for whole-dollar amounts, whose distinct values are few.
-The approximate variants use ``percentile_approx`` with a fixed-size sketch instead.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -92,45 +91,27 @@ def _empty_histogram(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "bin int, lo double, hi double, n long")
 
 
-def box_stats(values: DataFrame, col: str, by: str, quartiles: DataFrame) -> DataFrame:
-    """Tukey box figures per group given per-group quartiles ``by, n, q1, median, q3``.
+def box_stats(values: DataFrame, col: str, by: str, interpolate: bool = True) -> DataFrame:
+    """Tukey box figures per group: ``by, n, q1, median, q3, lower_whisker, upper_whisker, outliers``.
 
-    Whiskers are the most extreme values within 1.5 IQR of the box; outliers lie beyond. The
-    quartile rows (one per group; the groups are the two dispute labels) are broadcast with
-    their bounds and carried through the second pass over the values, so the quartiles are
-    computed once.
+    Rows are counted once per distinct value; all figures come from those counts, which are few for
+    whole-dollar amounts. Quartiles interpolate between values, or else are values themselves.
+    Whiskers are the most extreme values within 1.5 IQR of the box; outliers lie beyond.
     """
-    iqr = F.col("q3") - F.col("q1")
-    bounds = quartiles.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    v = F.col(col).cast("double")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    return (
-        values.join(F.broadcast(bounds), by, "inner")
-        .groupBy(by, "n", "q1", "median", "q3")
-        .agg(
-            F.min(F.when(inside, v)).alias("lower_whisker"),
-            F.max(F.when(inside, v)).alias("upper_whisker"),
-            F.count_if(~inside).alias("outliers"),
-        )
-        .select(by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
-    )
-
-
-def exact_quartiles(values: DataFrame, col: str, by: str) -> DataFrame:
-    q = F.percentile(F.col(col), [0.25, 0.5, 0.75])
-    return values.groupBy(by).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
-    )
-
-
-def approx_quartiles(values: DataFrame, col: str, by: str, accuracy: int = 1000) -> DataFrame:
-    q = F.percentile_approx(F.col(col), [0.25, 0.5, 0.75], accuracy)
-    return values.groupBy(by).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        by,
-        "n",
-        F.col("q")[0].cast("double").alias("q1"),
-        F.col("q")[1].cast("double").alias("median"),
-        F.col("q")[2].cast("double").alias("q3"),
+    counts = values.groupBy(by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy(by)
+    ranked = counts.select(by, "v", "c", F.sum("c").over(group).alias("n"), F.sum("c").over(group.orderBy("v")).alias("upto"))
+    names = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    if interpolate:
+        quartiles = {k: F.percentile("v", F.lit(q), F.col("c")).over(group) for k, q in names.items()}
+    else:
+        quartiles = {k: F.min(F.when(F.col("upto") >= q * F.col("n"), F.col("v"))).over(group) for k, q in names.items()}
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("v").between(F.col("q1") - reach, F.col("q3") + reach)
+    return ranked.withColumns(quartiles).groupBy(by, "n", *names).agg(
+        F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("outliers"),
     )
 
 

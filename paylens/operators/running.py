@@ -15,7 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+#: Most ranges that one expression tells apart.
+MOST_RANGES = 512
+
+
+def default_ranges(df: DataFrame) -> int:
+    """As many ranges as a shuffle has partitions, so a key that holds most rows fills them all."""
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
 
 
 def range_boundaries(df: DataFrame, order: str, ranges: int, accuracy: int = 10000) -> list:
@@ -46,7 +52,7 @@ def running_totals(
     order: str,
     sums: Sequence[str],
     descending: bool = False,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
     sample_from: DataFrame | None = None,
     combine: bool = False,
 ) -> DataFrame:
@@ -62,22 +68,17 @@ def running_totals(
     whatever they are.
 
     With ``combine``, ``df`` may repeat ``(keys, order)`` and the ``sums`` are added up per value
-    first. The rows are then shuffled once, by ``(keys, range)``, and the combining, the windows
-    and the per-range totals all run on that one partitioning. That suits rows whose values
-    rarely repeat, where combining before the shuffle would save little and cost a second one.
+    first, before any of them is shuffled: a value that one key repeats many times moves as one row
+    per task.
     """
     keys = list(keys)
-    boundaries = range_boundaries(df if sample_from is None else sample_from, order, ranges)
+    boundaries = range_boundaries(df if sample_from is None else sample_from, order, ranges or default_ranges(df))
     part = range_index(F.col(order), boundaries)
     if descending:
         part = F.lit(len(boundaries)) - part
     with_part = df.withColumn("_range", part)
     if combine:
-        with_part = (
-            with_part.repartition(*keys, "_range")
-            .groupBy(*keys, "_range", order)
-            .agg(*[F.sum(s).alias(s) for s in sums])
-        )
+        with_part = with_part.groupBy(*keys, "_range", order).agg(*[F.sum(s).alias(s) for s in sums])
 
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     inner = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 Plots of small payments (whole dollars under 100 or under 50) are drawn from these figures
 rather than from a sample pulled onto one machine: histograms with fixed or Freedman-Diaconis
-bins, Tukey box figures per dispute label (exact or sketch-based quartiles), approximate amount
+bins, Tukey box figures per dispute label (interpolated quartiles or not), approximate amount
 quantiles, and a kernel density of encoded state against amount.
 """
 
@@ -43,13 +43,13 @@ def amount_histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, Tukey whiskers and outlier counts of amounts under 50, per dispute label."""
     values = small_amounts(read_table(spark, data_dir, GENERAL), 50)
-    return D.box_stats(values, "auszahlung_euro", LABEL, D.exact_quartiles(values, "auszahlung_euro", LABEL))
+    return D.box_stats(values, "auszahlung_euro", LABEL)
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box figures of amounts under 50 per label from sketch quartiles (error under 1% of ranks)."""
+    """Box figures of amounts under 50 per label with quartiles that are amounts themselves, in one pass."""
     values = small_amounts(read_table(spark, data_dir, GENERAL), 50)
-    return D.box_stats(values, "auszahlung_euro", LABEL, D.approx_quartiles(values, "auszahlung_euro", LABEL))
+    return D.box_stats(values, "auszahlung_euro", LABEL, interpolate=False)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

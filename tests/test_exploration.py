@@ -22,3 +22,13 @@ def test_interactive_dispute_model(spark, sf001):
     got = {(r["section"], r["item"]): r["value"] for r in rep}
     assert got[("summary", "total")] == got[("summary", "undisputed")] + got[("summary", "disputed")]
     assert ("all_six", "auroc") in got
+    disputed = exploration.summarize_disputes(exploration.read_table(spark, sf001, "general_payments")).first()["disputed"]
+    assert got[("balanced", "1")] == disputed
+    density = {(f"density_{r['strittig']}", f"{r['i']}:{r['j']}"): r["density"] for r in exploration.state_amount_density(spark, sf001).collect()}
+    assert density and all(abs(got[k] - v) <= 1e-9 * max(abs(v), 1e-300) for k, v in density.items())
+    assert sum(s == "example" for s, _ in got) == len(exploration.transposed_sample(spark, sf001).collect())
+    curve = sorted((int(i.split(":")[0]), v) for (s, i), v in got.items() if s == "all_six_curve" and i.endswith("tpr"))
+    if got[("all_six", "auroc")] is not None:
+        fpr = dict((int(i.split(":")[0]), v) for (s, i), v in got.items() if s == "all_six_curve" and i.endswith("fpr"))
+        area = sum((fpr[b] - fpr[a]) * (x + y) / 2 for (a, x), (b, y) in zip(curve, curve[1:]))
+        assert abs(area - got[("all_six", "auroc")]) < 0.01
