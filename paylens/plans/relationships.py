@@ -158,10 +158,18 @@ FROM g WINDOW w AS (PARTITION BY physician_profile_id ORDER BY month)
 
 
 def dispute_rate_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disputed share per nature and form of payment, with a 95% Wilson score interval."""
-    general = read_table(spark, data_dir, GENERAL)
-    groups = general.groupBy("nature_of_payment_or_transfer_of_value", "form_of_payment_or_transfer_of_value").agg(
-        F.count(F.lit(1)).alias("payments"), F.count_if(dispute_label() == 1).alias("disputed")
+    """Disputed share per nature and form of payment, with a 95% Wilson score interval.
+
+    A record that was delivered several times is one payment, disputed if any copy is. Rows without
+    a record id count each by itself.
+    """
+    keys = ["nature_of_payment_or_transfer_of_value", "form_of_payment_or_transfer_of_value"]
+    disputed, known = dispute_label() == 1, F.col("record_id").isNotNull()
+    copies = F.count(F.lit(1)).alias("rows"), F.count_if(disputed).alias("disputed")
+    records = read_table(spark, data_dir, GENERAL).groupBy(*keys, "record_id").agg(*copies)
+    groups = records.groupBy(*keys).agg(
+        F.sum(F.when(known, 1).otherwise(F.col("rows"))).alias("payments"),
+        F.sum(F.when(known, F.least("disputed", F.lit(1))).otherwise(F.col("disputed"))).alias("disputed"),
     )
     n, p, z = F.col("payments"), F.col("disputed") / F.col("payments"), F.lit(Z95)
     centre = (p + z * z / (2 * n)) / (1 + z * z / n)
@@ -180,8 +188,9 @@ def dispute_rate_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
 DISPUTE_RATE_BY_NATURE_SQL = f"""
 WITH g AS (
   SELECT nature_of_payment_or_transfer_of_value, form_of_payment_or_transfer_of_value,
-         COUNT(*) AS payments,
-         COUNT(*) FILTER (WHERE dispute_status_for_publication IS DISTINCT FROM 'No') AS disputed
+         COUNT(DISTINCT record_id) + COUNT(*) FILTER (WHERE record_id IS NULL) AS payments,
+         COUNT(DISTINCT record_id) FILTER (WHERE dispute_status_for_publication IS DISTINCT FROM 'No')
+           + COUNT(*) FILTER (WHERE record_id IS NULL AND dispute_status_for_publication IS DISTINCT FROM 'No') AS disputed
   FROM general_payments GROUP BY 1, 2),
 q AS (SELECT *, disputed / payments AS p, {Z95} AS z FROM g)
 SELECT nature_of_payment_or_transfer_of_value, form_of_payment_or_transfer_of_value, payments, disputed,

@@ -64,3 +64,12 @@ def test_value_ratio_uses_interests_with_both_amounts(spark, tmp_path):
     spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/ownership_interests.parquet")
     found = rel.ownership_value_change(spark, str(tmp_path)).collect()
     assert {r[0]: r["value_to_invested"] for r in found} == {"1": 1.5, "2": None}
+
+
+def test_repeated_records_are_one_payment_in_dispute_rates(spark, tmp_path):
+    # Made-up payments: one record delivered three times, disputed in one copy, another once.
+    rows = [("gift", "cash", i, s) for i, s in (("1", "No"), ("1", "Yes"), ("1", "No"), ("2", "No"), (None, "No"), (None, "Yes"))]
+    names = "nature_of_payment_or_transfer_of_value string, form_of_payment_or_transfer_of_value string, record_id string, dispute_status_for_publication string"
+    spark.createDataFrame(rows, names).write.parquet(str(tmp_path / "general_payments.parquet"))
+    got = rel.dispute_rate_by_nature(spark, str(tmp_path)).first()
+    assert (got["payments"], got["disputed"], got["dispute_rate"]) == (4, 2, 0.5)
