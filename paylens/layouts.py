@@ -20,16 +20,31 @@ INVESTED = "total_amount_invested_usdollars"
 PHYSICIAN_ID = "physician_profile_id"
 DISPUTE_FLAG = "dispute_status_for_publication"
 
-HOSPITAL = [f"teaching_hospital_{s}" for s in ("ccn", "id", "name")]
-RECIPIENT = (
-    [f"physician_{s}" for s in ("profile_id", "first_name", "middle_name", "last_name", "name_suffix")]
-    + [f"recipient_primary_business_street_address_line{i}" for i in (1, 2)]
-    + [f"recipient_{s}" for s in ("city", "state", "zip_code", "country", "province", "postal_code")]
-    + [f"physician_{s}" for s in ("primary_type", "specialty")]
-)
+HOSPITAL = ["teaching_hospital_ccn", "teaching_hospital_id", "teaching_hospital_name"]
+RECIPIENT = [
+    "physician_profile_id",
+    "physician_first_name",
+    "physician_middle_name",
+    "physician_last_name",
+    "physician_name_suffix",
+    "recipient_primary_business_street_address_line1",
+    "recipient_primary_business_street_address_line2",
+    "recipient_city",
+    "recipient_state",
+    "recipient_zip_code",
+    "recipient_country",
+    "recipient_province",
+    "recipient_postal_code",
+    "physician_primary_type",
+    "physician_specialty",
+]
 LICENSES = [f"physician_license_state_code{i}" for i in range(1, 6)]
-PAYER = ["submitting_manufacturer_or_gpo_name"] + [
-    f"manufacturer_or_gpo_making_payment_{s}" for s in ("id", "name", "state", "country")
+PAYER = [
+    "submitting_manufacturer_or_gpo_name",
+    "manufacturer_or_gpo_making_payment_id",
+    "manufacturer_or_gpo_making_payment_name",
+    "manufacturer_or_gpo_making_payment_state",
+    "manufacturer_or_gpo_making_payment_country",
 ]
 PRODUCTS = [
     name
@@ -43,13 +58,25 @@ PRODUCTS = [
     )
 ]
 INVESTIGATORS = [
-    f"principal_investigator_{n}_{s}"
+    name
     for n in range(1, 6)
-    for s in (
-        ["profile_id", "first_name", "middle_name", "last_name", "name_suffix"]
-        + [f"business_street_address_line{i}" for i in (1, 2)]
-        + ["city", "state", "zip_code", "country", "province", "postal_code", "primary_type", "specialty"]
-        + [f"license_state_code{i}" for i in range(1, 6)]
+    for name in (
+        f"principal_investigator_{n}_profile_id",
+        f"principal_investigator_{n}_first_name",
+        f"principal_investigator_{n}_middle_name",
+        f"principal_investigator_{n}_last_name",
+        f"principal_investigator_{n}_name_suffix",
+        f"principal_investigator_{n}_business_street_address_line1",
+        f"principal_investigator_{n}_business_street_address_line2",
+        f"principal_investigator_{n}_city",
+        f"principal_investigator_{n}_state",
+        f"principal_investigator_{n}_zip_code",
+        f"principal_investigator_{n}_country",
+        f"principal_investigator_{n}_province",
+        f"principal_investigator_{n}_postal_code",
+        f"principal_investigator_{n}_primary_type",
+        f"principal_investigator_{n}_specialty",
+        *[f"principal_investigator_{n}_license_state_code{i}" for i in range(1, 6)],
     )
 ]
 
@@ -59,10 +86,15 @@ GENERAL_COLUMNS = (
     + RECIPIENT
     + LICENSES
     + PAYER
-    + [AMOUNT, "date_of_payment", "number_of_payments_included_in_total_amount"]
-    + [f"{s}_of_payment_or_transfer_of_value" for s in ("form", "nature")]
-    + [f"{s}_of_travel" for s in ("city", "state", "country")]
     + [
+        AMOUNT,
+        "date_of_payment",
+        "number_of_payments_included_in_total_amount",
+        "form_of_payment_or_transfer_of_value",
+        "nature_of_payment_or_transfer_of_value",
+        "city_of_travel",
+        "state_of_travel",
+        "country_of_travel",
         "physician_ownership_indicator",
         "third_party_payment_recipient_indicator",
         "name_of_third_party_entity_receiving_payment",
