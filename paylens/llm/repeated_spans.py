@@ -152,9 +152,12 @@ def equal_strings(groups: np.ndarray, contents: list[bytes], places: np.ndarray)
     end = np.append(column[1:], 0)
     end[last] = table.shape[1]
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(table.shape[1], BASE))
-        upto = np.concatenate((np.zeros((len(table), 1), np.uint64), np.cumsum(CODES[table] * powers, axis=1)), axis=1)
-        runs = mix(upto[row, end] - upto[row, column] + mix(groups[row], 34), 35)
+        powers, runs = np.cumprod(np.full(table.shape[1], BASE)), np.zeros(len(row), np.uint64)
+        for at in range(0, len(table), TASK_ROWS):  # the sums take many times the memory of the bytes
+            part = slice(*np.searchsorted(row, (at, at + TASK_ROWS)))
+            upto = np.pad(np.cumsum(CODES[table[at : at + TASK_ROWS]] * powers, axis=1), ((0, 0), (1, 0)))
+            runs[part] = upto[row[part] - at, end[part]] - upto[row[part] - at, column[part]]
+        runs = mix(runs + mix(groups[row], 34), 35)
     symbols = np.unique(runs, return_inverse=True)[1] + 2
     # A 1 ends each content, and a 0 the text.
     text = np.append(np.insert(symbols, last + 1, 1), 0)
