@@ -2,8 +2,8 @@
 
 Texts with equal sets are one class and are compared once. Shingles are ordered from rare to common.
 Two similar sets share one of their first shingles (prefix filter), so only classes with such a
-shingle in common are compared, and only where one of them shares enough of its first shingles with
-others at all. Each group is joined with itself by a signature tree: its nodes hold the combined
+shingle in common are compared, and only where their sizes and first shingles leave room for the
+similarity. Each group is joined with itself by a signature tree: its nodes hold the combined
 token bitmaps and the range of sizes of the sets below, which bound the overlap of any two sets of
 two nodes.
 Pairs of nodes that cannot reach the similarity, or that are linked already, are skipped.
@@ -228,13 +228,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
     members = stage(tokens.join(shared, "token"), "shared-shingles")
 
-    # Of two similar sets the smaller has at most a ninth of its shingles (for 80 %) to itself.
-    counts = members.groupBy("rep").agg(F.count("*").alias("shared"))
-    most = F.col("size") * (100 - percent) / (100 + percent)
-    rich = reps.join(counts, "rep").filter(F.size("prefix") - F.col("shared") <= most).select("rep", F.lit(True).alias("rich"))
-    lists = members.join(rich, "rep", "left").groupBy("token", "n")
-    lists = lists.agg(F.bit_xor(F.xxhash64("rep")).alias("who"), F.min("rep").alias("first"), F.bool_or("rich").alias("rich"))
-    groups = lists.filter("rich").groupBy("n", "who", "first").agg(F.min("token").alias("token"))
+    # Shingles with the same classes are one group.
+    lists = members.groupBy("token", "n").agg(F.bit_xor(F.xxhash64("rep")).alias("who"), F.min("rep").alias("first"))
+    groups = lists.groupBy("n", "who", "first").agg(F.min("token").alias("token"))
     members = stage(members.join(groups.select("token"), "token"), "similar-classes")
     members = stage(_comparable(members.withColumn("part", F.col("rep")), reps, percent), "similar-classes")
 

@@ -53,6 +53,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert set(map(tuple, near_copies(docs).collect())) == by_hand(rows)
 
 
+def test_texts_that_were_extended_are_linked(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(60):
+        words = [f"t{i}w{k}" for k in range(rng.randrange(60, 200))]
+        more = [f"t{i}new{k}" for k in range(round(len(words) * rng.uniform(0.15, 0.25)))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + more))]
+    rows += [(200, " ".join(f"a{k}" for k in range(84))), (201, " ".join(f"a{k}" for k in range(104)))]
+    expected = by_hand(rows)
+    assert (201, 100, 200) in expected
+    assert set(map(tuple, near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
+
+
 def test_tree_links_the_pairs_that_a_plain_loop_finds():
     rng = np.random.default_rng(2)
     sets = []
