@@ -1,123 +1,250 @@
 """Masked pseudo-likelihood scores of documents.
 
-A small network predicts every word from its neighbours on both sides. Words are hashed to classes,
-so all contexts a network can see form a table of fixed size: Spark counts how often each context
-surrounds each class in the whole corpus, and the network is trained on these counts with NumPy.
-A document's score is the sum of the log-probabilities of its words, each given the others.
+A network predicts every word from its neighbours on both sides. Its vocabulary holds all words of
+all documents with their counts, as a table that Spark joins, so it grows with the corpus. A common
+word is a leaf of a Huffman tree, and the network decides at each fork on the way to it. Words too
+rare to learn from share a leaf with others of the same ending, and take their part of its
+probability by their counts. Tasks train the network on their own documents, and their changes are
+averaged. A document's score is the sum of the log-probabilities of its words, each given the others.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.staging import stage
 from paylens.llm.text import words
 
-#: Word classes, with 0 for the edge of a document.
-CLASSES = 128
-CELLS = CLASSES**3
-
-
-def classed(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``classes`` in place of the text: the class of each word in order."""
-    of_word = lambda w: (F.pmod(F.xxhash64(w), F.lit(CLASSES - 1)) + 1).cast("tinyint")
-    return docs.withColumn("classes", F.transform(words(F.col(text)), of_word)).drop(*({text} - {"classes"}))
-
-
-def cells(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The (left, word, right) cell of every word, and the number of words of each document."""
-    counts = np.diff(lists.offsets.to_numpy())
-    ends = np.cumsum(counts)
-    flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-    left, right = np.roll(flat, 1), np.roll(flat, -1)
-    filled = counts > 0
-    left[(ends - counts)[filled]] = 0
-    right[ends[filled] - 1] = 0
-    return (left * CLASSES + flat) * CLASSES + right, counts
-
-
-def context_counts(documents: DataFrame) -> np.ndarray:
-    """How often each class stands between each pair of neighbours, over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+#: Places of the neighbours that a word is predicted from.
+AROUND = np.array([-3, -2, -1, 1, 2, 3])
+WIDTH = 16
+#: Leaves for rare words, one for each hashed ending. The lowest bits of a word's id name its leaf.
+ENDINGS = 256
+#: A common word occurs this often at least, and is at least one in so many words.
+LEAST, ONE_IN = 5, 500_000
+#: Rounds of training. Corpora of fewer words than ``SMALL`` are read in every round, others once in all.
+ROUNDS, SMALL = 4, 1_000_000
+#: Parameters that are averaged together.
+PIECE = 4096
+
+
+def word_ids(text: Column) -> Column:
+    """A 64-bit id of each word in order: a hash of the word, then one of its last two letters."""
+    ending = lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(2))), F.lit(ENDINGS))
+    return F.transform(words(text), lambda w: F.shiftleft(F.xxhash64(w), 8).bitwiseOR(ending(w)))
+
+
+class Network:
+    """Log-probabilities of leaves given their neighbours, by one hidden layer and a Huffman tree."""
+
+    def __init__(self, common: np.ndarray, counts: np.ndarray, endings: np.ndarray):
+        """``common`` words in ascending order with their ``counts``, and the rare words per ending."""
+        self.common = common
+        # Words that the corpus lacks count as one more rare word of their ending.
+        self.rare = endings + 1
+        sizes = np.concatenate((counts, self.rare))
+        self.edge = n = len(sizes)
+        parent, right, total = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool), np.zeros(2 * n - 1)
+        total[:n] = sizes
+        bias = np.zeros(n - 1, np.float32)
+        heap = [(size, i) for i, size in enumerate(sizes.tolist())]
+        heapq.heapify(heap)
+        for node in range(n, 2 * n - 1):
+            (a_size, a), (b_size, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[a] = parent[b] = node
+            right[b], bias[node - n] = True, np.log(b_size / a_size)
+            heapq.heappush(heap, (a_size + b_size, node))
+        self._paths(parent, right, n)
+        rng = np.random.default_rng(0)
+        draw = lambda *shape: rng.normal(0, 0.4, shape).astype(np.float32)
+        self.params = [draw(n + 1, WIDTH), draw(len(AROUND), WIDTH), np.zeros((n - 1, WIDTH), np.float32), bias]
+
+    def _paths(self, parent: np.ndarray, right: np.ndarray, n: int) -> None:
+        at, live, steps = np.arange(n), np.arange(n), []
+        while len(live):
+            steps.append((live, parent[at[live]] - n, right[at[live]]))
+            at[live] = parent[at[live]]
+            live = live[at[live] != len(parent) - 1]
+        leaves, nodes, turns = map(np.concatenate, zip(*steps))
+        order = np.argsort(leaves, kind="stable")
+        self.nodes, self.turns = nodes[order].astype(np.int32), np.where(turns[order], 1, -1).astype(np.float32)
+        self.lengths = np.bincount(leaves, minlength=n)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def leaves(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of each word, and whether it shares it with other rare words."""
+        place = np.searchsorted(self.common, ids)
+        known = np.append(self.common, 0)[place] == ids
+        known &= place < len(self.common)
+        return np.where(known, place, len(self.common) + (ids & (ENDINGS - 1))).astype(np.int32), ~known
+
+    def _forward(self, text: np.ndarray, places: np.ndarray) -> tuple:
+        inputs, offsets, out, bias = self.params
+        around = text[places[:, None] + AROUND]
+        found = inputs[around]
+        hidden = np.tanh(np.einsum("nkd,kd->nd", found, offsets))
+        lengths = self.lengths[text[places]]
+        first = np.cumsum(lengths) - lengths
+        steps = np.repeat(self.starts[text[places]] - first, lengths) + np.arange(lengths.sum())
+        nodes, spread = self.nodes[steps], np.repeat(hidden, lengths, axis=0)
+        forks = out[nodes]
+        sums = np.clip((np.einsum("nd,nd->n", spread, forks) + bias[nodes]), -30, 30) * self.turns[steps]
+        return around, found, hidden, first, nodes, spread, forks, sums, self.turns[steps]
+
+    def log_probabilities(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Of the leaves at ``places`` of ``text``, which has edges on both sides of each document."""
+        parts = []
+        for at in range(0, len(places), 8192):
+            _, _, _, first, _, _, _, sums, _ = self._forward(text, places[at : at + 8192])
+            parts.append(np.add.reduceat(-np.log1p(np.exp(-sums)), first))
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def gradients(self, text: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        """Of the summed negative log-probabilities, for each of ``params``."""
+        around, found, hidden, first, nodes, spread, forks, sums, turns = self._forward(text, places)
+        inputs, offsets, out, _ = self.params
+        error = -turns / (1 + np.exp(sums))
+        inner = np.add.reduceat(error[:, None] * forks, first, axis=0) * (1 - hidden**2)
+        total = lambda rows, values, n: np.stack([np.bincount(rows, v, n) for v in values.T], 1)
+        return [
+            total(around.ravel(), (inner[:, None] * offsets).reshape(-1, WIDTH), len(inputs)),
+            np.einsum("nd,nkd->kd", inner, found),
+            total(nodes, error[:, None] * spread, len(out)),
+            np.bincount(nodes, error, len(out)),
+        ]
+
+
+@dataclass
+class Model:
+    """A trained network and the counts ``word, n`` of all words."""
+
+    network: Network
+    vocabulary: DataFrame
+
+
+def laid_out(lists: pa.ListArray, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All documents in one array with edges between them, the places of their words, and their lengths."""
+    counts, gap = np.diff(lists.offsets.to_numpy()), int(AROUND.max())
+    places = np.arange(counts.sum()) + gap * (np.repeat(np.arange(len(counts)), counts) + 1)
+    text = np.full(counts.sum() + gap * (len(counts) + 1), edge, np.int32)
+    text[places] = lists.flatten().to_numpy(zero_copy_only=False)
+    return text, places, counts
+
+
+def encoded(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
+    """``docs`` with ``_row``, ``_leaves`` and the ids of ``_rare`` words in place of the text."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    listed = docs.withColumns({"_row": F.monotonically_increasing_id(), "_words": word_ids(F.col(text))}).drop(text)
+    kept = [c for c in listed.columns if c != "_words"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += np.bincount(cells(batch.column(0))[0], minlength=CELLS)
-        found = np.flatnonzero(total)
-        for at in range(0, len(found), 100_000):
-            part = found[at : at + 100_000]
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(part, pa.int32()), "n": pa.array(total[part], pa.int64())})
-
-    rows = documents.select("classes").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    counts = np.zeros(CELLS)
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return counts.reshape(CLASSES, CLASSES, CLASSES)
-
-
-def train(counts: np.ndarray, width: int = 24, steps: int = 150, rate: float = 0.02, seed: int = 0) -> np.ndarray:
-    """Log-probabilities ``[left, word, right]`` of a network with one hidden layer, by Adam.
-
-    Each side has its own embedding; their sum passes through tanh to a softmax over the classes.
-    """
-    rng = np.random.default_rng(seed)
-    target = counts.transpose(0, 2, 1).astype(np.float32)
-    target /= max(float(target.sum()), 1.0)
-    weight = target.sum(2, keepdims=True)
-    shapes = ((CLASSES, width), (CLASSES, width), (width, CLASSES), (CLASSES,))
-    params = [rng.normal(0, 0.3, shape).astype(np.float32) for shape in shapes]
-    params[3] = np.log(target.sum((0, 1)) + 1e-6).astype(np.float32)
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-
-    def forward() -> tuple[np.ndarray, np.ndarray]:
-        left, right, out, bias = params
-        hidden = np.tanh(left[:, None] + right[None])
-        logits = hidden @ out + bias
-        logits -= logits.max(2, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(2, keepdims=True))
-
-    for step in range(1, steps + 1):
-        hidden, logp = forward()
-        error = np.exp(logp) * weight - target
-        inner = (error @ params[2].T) * (1 - hidden**2)
-        flat = error.reshape(-1, CLASSES)
-        gradients = (inner.sum(1), inner.sum(0), hidden.reshape(-1, width).T @ flat, flat.sum(0))
-        for p, g, (first, second) in zip(params, gradients, moments):
-            first += 0.1 * (g - first)
-            second += 0.001 * (g * g - second)
-            p -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return np.ascontiguousarray(forward()[1].transpose(0, 2, 1))
-
-
-def score(documents: DataFrame, logp: np.ndarray) -> DataFrame:
-    """Classed ``documents`` with ``n_words, log_likelihood, mean_log_likelihood``.
+            lists = batch.column(len(kept))
+            ids, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            leaves, rare = shared.value.leaves(ids)
+            upto = np.concatenate(([0], np.cumsum(rare)))[ends]
+            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaves))]
+            columns += [pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(ids[rare], pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], [*kept, "_leaves", "_rare"])
+
+    empty = {"_leaves": F.array().cast("array<int>"), "_rare": F.array().cast("array<bigint>")}
+    return stage(listed.mapInArrow(encode, listed.drop("_words").withColumns(empty).schema), "encoded-documents")
+
+
+def train(documents: DataFrame, network: Network, n_words: int, rate: float = 0.1) -> None:
+    """Fit ``network`` to encoded ``documents`` of ``n_words`` in all."""
+    repeats = int(np.clip(SMALL // max(n_words, 1), 1, 20))
+    size = int(np.clip(n_words // 200, 512, 32768))
+    for turn in range(ROUNDS):
+        chosen = documents if n_words < SMALL else documents.filter(F.pmod("_row", F.lit(ROUNDS)) == turn)
+        shared = documents.sparkSession.sparkContext.broadcast(network)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            local, rng, seen = shared.value, np.random.default_rng(turn), 0
+            before, local.params = local.params, [p.copy() for p in local.params]
+            squares = [np.ones_like(p) for p in before]
+            for batch in batches:
+                text, places, _ = laid_out(batch.column(0), local.edge)
+                seen += len(places)
+                for _ in range(repeats):
+                    order = rng.permutation(places)
+                    for at in range(0, len(order), size):
+                        for p, g, s in zip(local.params, local.gradients(text, order[at : at + size]), squares):
+                            s += g * g
+                            p -= rate * g / np.sqrt(s)
+            change = np.concatenate([(p - b).ravel() for p, b in zip(local.params, before)])
+            local.params = before
+            for piece, at in enumerate(range(0, len(change) if seen else 0, PIECE)):
+                row = {"piece": [piece], "seen": [seen], "change": [change[at : at + PIECE].tobytes()]}
+                yield pa.RecordBatch.from_pydict(row, pa.schema([("piece", pa.int32()), ("seen", pa.int64()), ("change", pa.binary())]))
+
+        def average(rows: pd.DataFrame) -> pd.DataFrame:
+            changes = np.stack([np.frombuffer(c, np.float32) for c in rows["change"]])
+            mean = np.average(changes, axis=0, weights=rows["seen"]).astype(np.float32)
+            return pd.DataFrame({"piece": rows["piece"][:1], "change": [mean.tobytes()]})
+
+        changes = chosen.select("_leaves").mapInArrow(fit, "piece int, seen long, change binary")
+        found = changes.groupBy("piece").applyInPandas(average, "piece int, change binary").toArrow().sort_by("piece")
+        if found.num_rows:
+            change = np.frombuffer(b"".join(found["change"].to_pylist()), np.float32)
+            ends = np.cumsum([p.size for p in network.params])
+            network.params = [p + c.reshape(p.shape) for p, c in zip(network.params, np.split(change, ends[:-1]))]
+
+
+def fit_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
+    """A model of all ``docs``, and the encoded documents."""
+    counts = docs.select(F.explode(word_ids(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    vocabulary = stage(counts, "vocabulary")
+    n_words = vocabulary.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") >= max(LEAST, n_words // ONE_IN)
+    common = vocabulary.filter(is_common).toArrow().sort_by("word")
+    rare = vocabulary.filter(~is_common).groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("e")).agg(F.sum("n").alias("n")).toArrow()
+    endings = np.zeros(ENDINGS, np.int64)
+    endings[rare["e"].to_numpy()] = rare["n"].to_numpy()
+    network = Network(common["word"].to_numpy(), common["n"].to_numpy(), endings)
+    documents = encoded(docs, network, text)
+    train(documents, network, n_words)
+    return Model(network, vocabulary), documents
+
+
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """Encoded ``documents`` with ``n_words, log_likelihood, mean_log_likelihood``.
 
     A text without words has a sum of 0 and no mean.
     """
-    model = documents.sparkSession.sparkContext.broadcast(logp.astype(np.float32).ravel())
-    rest = documents.drop("n_words", "log_likelihood", "mean_log_likelihood")
-    kept = [c for c in rest.columns if c != "classes"]
+    shared = documents.sparkSession.sparkContext.broadcast(model.network)
+    rest = documents.drop("_rare", "n_words", "log_likelihood", "mean_log_likelihood")
+    kept = [c for c in rest.columns if c != "_leaves"]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, counts = cells(batch.column(batch.schema.get_field_index("classes")))
-            upto = np.concatenate(([0.0], np.cumsum(model.value[place], dtype=np.float64)))
+            network = shared.value
+            text, places, counts = laid_out(batch.column(len(kept)), network.edge)
+            part = np.concatenate((np.zeros(len(network.common)), np.log(network.rare)))[text[places]]
+            upto = np.concatenate(([0.0], np.cumsum(network.log_probabilities(text, places) - part, dtype=np.float64)))
             ends = np.cumsum(counts)
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            columns += [pa.array(counts.astype(np.int64)), pa.array(upto[ends] - upto[ends - counts])]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "n_words", "log_likelihood"])
+            columns = [*batch.columns[: len(kept)], pa.array(counts.astype(np.int64)), pa.array(upto[ends] - upto[ends - counts])]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "n_words", "_sum"])
 
-    schema = rest.drop("classes").withColumns({"n_words": F.lit(0).cast("long"), "log_likelihood": F.lit(0.0)}).schema
-    mean = F.try_divide("log_likelihood", "n_words")
-    return rest.mapInArrow(sums, schema).withColumn("mean_log_likelihood", mean)
+    schema = rest.drop("_leaves").withColumns({"n_words": F.lit(0).cast("long"), "_sum": F.lit(0.0)}).schema
+    scored = rest.select(*kept, "_leaves").mapInArrow(sums, schema)
+    # A rare word has the share n of its leaf; for n = 1, and for unknown words, the logarithm is 0.
+    rare = documents.select("_row", F.explode("_rare").alias("word")).join(model.vocabulary.filter("n > 1"), "word")
+    shares = rare.groupBy("_row").agg(F.sum(F.log("n")).alias("_shares"))
+    total = F.col("_sum") + F.coalesce("_shares", F.lit(0.0))
+    found = scored.join(shares, "_row", "left").withColumn("log_likelihood", total).drop("_row", "_sum", "_shares")
+    return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
 def score_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Train on all of ``docs`` and score each; the text is replaced by the scores."""
-    documents = stage(classed(docs, text), "classed-documents")
-    return score(documents, train(context_counts(documents)))
+    model, documents = fit_model(docs, text)
+    return score(documents, model)
