@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
+from paylens.llm.mixing import mix
 from paylens.llm.staging import stage
 from paylens.llm.shingle_sets import shingle_levels, shingle_sets
-from paylens.llm.token_shards import mix
 
 WIDTH = 5
 PERCENT = 80

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paylens.llm import (
     bin_packing,
     exact_copies,
+    lexical_search,
     masked_scoring,
     near_copies,
     quality_rules,
@@ -112,3 +113,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that occur elsewhere too."""
     return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, read_table(spark, data_dir, "benchmark"))

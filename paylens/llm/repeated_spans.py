@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.mixing import mix
 from paylens.llm.staging import stage
-from paylens.llm.token_shards import mix
 
 LENGTH = 200
 ANCHOR = 40

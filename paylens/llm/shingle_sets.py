@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.token_shards import mix
+from paylens.llm.mixing import mix
 
 #: A random odd multiplier for places in a word, and one for places in a shingle.
 LETTER, PLACE = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)

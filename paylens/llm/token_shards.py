@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paylens.llm.mixing import mix
 from paylens.llm.staging import stage
 from paylens.llm.tokens import encoder, id_type
 
@@ -34,15 +35,6 @@ SHARD_IDS = 4 << 20
 LOOSE = 1.6
 
 
-def mix(values: np.ndarray, salt: int) -> np.ndarray:
-    """A 64-bit hash of each value that never joins two values."""
-    with np.errstate(over="ignore"):
-        x = values.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
-
-
 class PerfectHash:
     """Maps ``n`` distinct 64-bit hashes to the slots 0 to ``n - 1``, level by level.
 

@@ -6,9 +6,10 @@ import numpy as np
 from corpus import SCHEMA, documents
 from tokenizers import Tokenizer
 
+from paylens.llm.mixing import mix
 from paylens.llm.queries import document_tokens, tokenizer_path
 from paylens.llm.staging import fresh_path
-from paylens.llm.token_shards import PerfectHash, look_up, mix, read_documents, write_shards
+from paylens.llm.token_shards import PerfectHash, look_up, read_documents, write_shards
 from paylens.llm.tokens import encoder
 
 SPACES = ["a   b", " \n\n  x\t y ", "don't  'll \r\n", "  wide  　b", "a\x1c b!\x1f", "x <|endoftext|> y", "tail  ", "!? ...  12 3a"]
