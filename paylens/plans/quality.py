@@ -80,7 +80,7 @@ UNION ALL SELECT 'record_repeated', COUNT(*) - COUNT(DISTINCT record_id) FROM d
 """
 
 
-def _row_fingerprint(df: DataFrame) -> F.Column:
+def row_fingerprint(df: DataFrame) -> F.Column:
     """A 96-bit fingerprint of a whole row in which NULL differs from every value.
 
     Spark's hashes skip NULL inputs, so each column contributes its value and its NULL flag.
@@ -98,7 +98,7 @@ def repeats(general: DataFrame) -> DataFrame:
     Only the record id and a row fingerprint cross the shuffle, not the wide rows.
     """
     return (
-        general.select("record_id", _row_fingerprint(general).alias("fp"))
+        general.select("record_id", row_fingerprint(general).alias("fp"))
         .groupBy("record_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
         .filter(F.col("copies") > 1)

@@ -48,29 +48,17 @@ def ensure_tables(ws: Workspace) -> None:
     )
 
 
-def _replace_partition(df: DataFrame, ws: Workspace, table: str, batch_id: int) -> None:
-    """Replace exactly the rows of one micro-batch in a table partitioned by ``batch_id``."""
-    view = f"_ingest_{table}_{batch_id}"
-    df.createOrReplaceTempView(view)
-    try:
-        df.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {ws.qualified(table)} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {view}"
-        )
-    finally:
-        df.sparkSession.catalog.dropTempView(view)
-
-
 def write_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
     """Parse one micro-batch and replace its partition in every output table."""
     parsed = release.parse_release(batch).filter(~F.col("is_header")).persist()
     try:
         for table in PAYMENT_TABLES:
             fits = parsed.filter((F.col("target") == table) & (F.col("field_count") == F.col("expected_count")))
-            _replace_partition(fits.select(*release.typed_columns(F.col("fields"), table)), ws, table, batch_id)
+            ws.replace_partition(fits.select(*release.typed_columns(F.col("fields"), table)), table, "batch_id", batch_id)
         bad = parsed.filter(F.col("field_count") != F.col("expected_count")).select(
             "line_id", "file_name", "line_number", "field_count", "expected_count", "line"
         )
-        _replace_partition(bad, ws, QUARANTINE, batch_id)
+        ws.replace_partition(bad, QUARANTINE, "batch_id", batch_id)
     finally:
         parsed.unpersist()
 

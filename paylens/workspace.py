@@ -78,6 +78,25 @@ class Workspace:
         df.write.insertInto(self.qualified(name), overwrite=True)
         return self.table(name)
 
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        """Replace exactly the rows of one partition of a table partitioned by the bigint ``column``.
+
+        The table is declared on first use. Writing the same partition again, as a restarted job
+        does, leaves its rows in the table once.
+        """
+        types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({types}, {column} bigint) USING parquet PARTITIONED BY ({column})"
+        )
+        view = f"_{name}_{column}_{value}"
+        df.createOrReplaceTempView(view)
+        try:
+            df.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({column} = {int(value)}) SELECT * FROM {view}"
+            )
+        finally:
+            df.sparkSession.catalog.dropTempView(view)
+
     def recreate_and_overwrite(self, df: DataFrame, name: str, fmt: str) -> DataFrame:
         """Drop the table, declare it again in ``fmt`` and overwrite its rows."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
