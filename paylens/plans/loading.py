@@ -139,6 +139,7 @@ GROUP BY t.table_name
 
 REJECTED = ["line_id", "file_name", "line_number", "field_count", "expected_count"]
 STAGED = "release_parsed"
+HEADERS = "release_headers"
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -156,11 +157,19 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, workspace: Wo
 def stage_release(spark: SparkSession, lines: DataFrame, ws: Workspace) -> DataFrame:
     """Parse every record line once and store the parsed records (headers dropped).
 
-    The text of a line is kept only where the line is rejected.
+    The text of a line is kept only where the line is rejected. Lines read from files don't have their
+    number yet. Their headers are found among the stored lines, where ids no longer change: each is
+    the first line of its file's first split.
     """
-    parsed = release.parse_release(lines).filter(~F.col("is_header")).drop("is_header")
+    from_files = ["opens"] if "opens" in lines.columns else []
+    parsed = release.parse_release(lines, *from_files).filter(~F.col("is_header")).drop("is_header")
     rejected = F.col("field_count") != F.col("expected_count")
-    return ws.save(parsed.withColumn("line", F.when(rejected, F.col("line"))), STAGED, partition_by="target")
+    staged = ws.save(parsed.withColumn("line", F.when(rejected, F.col("line"))), STAGED, partition_by="target")
+    if not from_files:
+        return staged
+    first = staged.filter("opens IS NOT NULL").groupBy("opens").agg(F.min("line_id").alias("line_id"))
+    headers = ws.save(first.select("line_id"), HEADERS)
+    return staged.drop("opens").join(headers, "line_id", "left_anti")
 
 
 def typed_rows(staged: DataFrame, table: str) -> DataFrame:
@@ -189,6 +198,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
 
@@ -221,7 +231,11 @@ def load_release_clean(spark: SparkSession, data_dir: str, workspace: Workspace
 
 
 def load_release_folder(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Load the release files (CSV) in a folder into the three typed tables; rows loaded and rejected."""
+    """Load the release files (CSV) in a folder into the three typed tables; rows loaded and rejected.
+
+    The first line of each file is its header, whatever it says. Rejected lines go to the table
+    ``quarantine`` with the name of their file.
+    """
     ws = workspace or Workspace.fresh(spark)
     _, counts = load_release(spark, read_release_lines(spark, data_dir), ws)
     return counts

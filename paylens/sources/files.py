@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylens.layouts import COLUMNS, FILE_PATTERNS, GENERAL, PAYMENT_TABLES, schema
+from paylens.layouts import FILE_PATTERNS, PAYMENT_TABLES, schema
 from paylens.sources.release import plain_decimal
 
 CSV_READ_OPTIONS = {
@@ -74,17 +74,19 @@ def load_release_files(spark: SparkSession, folder: str, quote_aware: bool = Tru
 
 
 def read_release_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files of a folder as ``line_id, file_name, line_number, line``.
+    """The lines of all files of a folder: ``line_id, file_name, line_number, line, opens``.
 
-    Files are split and read in parallel, so the place of a line in its file is not known: headers,
-    told by the name of their first column, get line number 1, all other lines 0, and ids are NULL.
+    Only a line feed ends a line; a carriage return belongs to it. Files are split and read in parallel,
+    so ``line_number`` is not known and NULL. ``line_id`` grows along each split, and ``opens`` names the
+    file where the split is its first: the least id there is that of the file's first line.
     """
-    header = F.lower("value").rlike(f'^\ufeff?"?{COLUMNS[GENERAL][0]}"?(,|$)')
-    return spark.read.text(folder).select(
-        F.lit(None).cast("long").alias("line_id"),
+    opens = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    return spark.read.option("lineSep", "\n").text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        header.cast("long").alias("line_number"),
+        F.lit(None).cast("long").alias("line_number"),
         F.col("value").alias("line"),
+        opens.alias("opens"),
     )
 
 

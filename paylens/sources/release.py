@@ -114,9 +114,10 @@ def typed_columns(fields: Column, table: str) -> list[Column]:
     return out
 
 
-def parse_release(lines: DataFrame) -> DataFrame:
+def parse_release(lines: DataFrame, *keep: str) -> DataFrame:
     """Route and parse record lines: ``line_id, file_name, line_number, target, fields, field_count,
-    expected_count, is_header, line``. Lines of files that hold no records are dropped."""
+    expected_count, is_header, line`` and the columns to ``keep``. Lines of files that hold no records
+    are dropped."""
     routed = lines.withColumn("target", route()).filter(F.col("target").isNotNull())
     return routed.select(
         "line_id",
@@ -124,8 +125,9 @@ def parse_release(lines: DataFrame) -> DataFrame:
         "line_number",
         "target",
         csv_fields("line").alias("fields"),
-        (F.col("line_number") == F.lit(1)).alias("is_header"),
+        F.col("line_number").eqNullSafe(1).alias("is_header"),
         "line",
+        *keep,
     ).select(
         "*",
         F.size("fields").alias("field_count"),

@@ -143,3 +143,32 @@ def test_lines_delivered_twice_are_rejected_twice(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "payment_file_lines.parquet"))
     found = loading.quarantine_malformed_lines(spark, str(tmp_path))
     assert [tuple(r) for r in found.collect()] == [(1, name, 2, 2, 75)] * 2
+
+
+def test_only_line_feeds_end_lines_and_headers_are_told_by_their_place(spark, tmp_path):
+    # Made-up files: odd headers, a carriage return inside a value and at the end of a line, a second
+    # header in the middle, empty lines, no final line feed.
+    n = layouts.field_count(layouts.OWNERSHIP)
+    row = lambda first, last="z": ",".join([first, *["x"] * (n - 2), last])
+    header = row("Change_Type")
+    files = {
+        "OP_DTL_OWNRSHP_P1.csv": [row("not a usual header"), row("one"), row("two\rhalves"), header, ""],
+        "OP_DTL_OWNRSHP_P2.csv": ["", row("three", "end\r"), "short"],
+        "OP_DTL_OWNRSHP_P3.csv": [header],
+        "OP_DTL_OWNRSHP_P4.csv": [],
+        "op_dtl_ownrshp_p5.csv": [header, row("lower case name")],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n" * (name.endswith("P1.csv")))
+    ws = Workspace.fresh(spark)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        counts = {tuple(r) for r in loading.load_release_folder(spark, str(tmp_path), ws).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert counts == {(layouts.OWNERSHIP, 4, 2), (layouts.GENERAL, 0, 0), (layouts.RESEARCH, 0, 0)}
+    for name in (layouts.OWNERSHIP, layouts.OWNERSHIP + "_p"):
+        stored = {(r[0], r[-1]) for r in ws.table(name).collect()}
+        assert stored == {("one", "z"), ("two\rhalves", "z"), ("Change_Type", "z"), ("three", "end\r")}
+    rejected = {(r["file_name"], r["line"]) for r in ws.table("quarantine").collect()}
+    assert rejected == {("OP_DTL_OWNRSHP_P1.csv", ""), ("OP_DTL_OWNRSHP_P2.csv", "short")}
