@@ -7,17 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import (
+    comparisons,
+    curation,
     distributions,
+    drift,
     evaluation,
     exploration,
     features,
     loading,
     modeling,
     quality,
+    refresh,
     relationships,
     reports,
     sampling,
     summaries,
+    updates,
 )
 from paylens.streaming import release_ingest
 
@@ -31,6 +36,13 @@ JOBS: dict[str, Job] = {
         reports.research_exceeds_general,
         reports.top_encoded_physicians,
         reports.physician_payment_totals,
+        comparisons.physician_peer_comparison,
+        comparisons.product_payment_totals,
+        comparisons.owner_payments,
+        curation.curate_general_payments,
+        updates.update_general_payments,
+        refresh.refresh_from_release,
+        drift.scoring_feature_drift,
         summaries.table_row_counts,
         summaries.dispute_summary,
         summaries.class_balance,

@@ -14,11 +14,12 @@ where a record was corrected or withdrawn, or where a large number of those keep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.layouts import AMOUNT
-from paylens.plans.quality import row_fingerprint
+from paylens.layouts import AMOUNT, GENERAL
+from paylens.plans.quality import one_row_per_record, row_fingerprint
+from paylens.sources.tables import read_table
 from paylens.workspace import Workspace
 
 STORED = "payments"
@@ -87,3 +88,10 @@ def apply_release_update(ws: Workspace, release: DataFrame, table: str = STORED)
             f"AS SELECT * FROM {ws.qualified(f'{table}_{free}')}"
         )
     return changes.drop("rows")
+
+
+def update_general_payments(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Bring the workspace's stored payments up to the general payments in ``data_dir``, one row per record."""
+    ws = workspace or Workspace.fresh(spark)
+    release = ws.save(one_row_per_record(read_table(spark, data_dir, GENERAL)), f"{STORED}_release")
+    return apply_release_update(ws, release)
