@@ -6,8 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paylens.llm.mixing import mix
 
@@ -16,8 +14,8 @@ LETTER, PLACE = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 #: One random number for each byte, the same for upper and lower case A to Z.
 CODES = mix(np.arange(256), 11)
 CODES[65:91] = CODES[97:123]
-#: Cells in which shingles are counted, and the bits of a shingle below those of its level.
-CELLS, HASH = 1 << 20, np.uint64((1 << 57) - 1)
+#: Characters of texts that are hashed at a time; a longer text is hashed alone.
+BATCH_CHARS = 1 << 20
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
@@ -52,38 +50,19 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The shingles of each text, NULL as empty."""
-    for at in range(0, len(texts), 200):
-        for words in word_hashes([text or "" for text in texts.slice(at, 200).to_pylist()]):
-            yield shingles(words, width)
-
-
-def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """How common shingles are, as the binary logarithm of their number in each of ``CELLS`` cells.
-
-    All shingles of the one text column are counted. The table has a fixed size; shingles that share
-    a cell share a level.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for found in text_shingles(batch.column(0), width):
-                np.add.at(total, (found % np.uint64(CELLS)).astype(np.int64), 1)
-        cells = np.flatnonzero(total)
-        for at in range(0, len(cells), 50_000):
-            part = cells[at : at + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(total[part])], ["cell", "n"])
-
-    counts = texts.mapInArrow(count, "cell int, n long").groupBy("cell")
-    found = counts.agg(F.floor(F.log2(F.sum("n"))).cast("byte").alias("level")).toArrow()
-    levels = np.zeros(CELLS, np.uint8)
-    levels[found.column("cell").to_numpy()] = found.column("level").to_numpy()
-    return levels
-
-
-def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text in ascending order, the rarest by ``levels`` first."""
+    """The shingles of each text, NULL as empty. Texts are hashed together up to ``BATCH_CHARS``."""
+    together, chars = [], 0
+    for text in texts:
+        together.append(text.as_py() or "")
+        chars += len(together[-1])
+        if chars > BATCH_CHARS:
+            yield from (shingles(words, width) for words in word_hashes(together))
+            together, chars = [], 0
+    if together:
+        yield from (shingles(words, width) for words in word_hashes(together))
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text in ascending order of their hashes."""
     for found in text_shingles(texts, width):
-        level = levels[(found % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64)
-        yield np.unique((level << np.uint64(57) | found & HASH).view(np.int64))
+        yield np.unique(found.view(np.int64))

@@ -8,7 +8,7 @@ from corpus import SCHEMA, documents
 
 from paylens.llm import near_copies as module
 from paylens.llm.components import connected_components
-from paylens.llm.near_copies import SignatureTree, near_copies
+from paylens.llm.near_copies import SignatureTree, bitmap, could_match, near_copies
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -98,3 +98,47 @@ def test_odd_inputs(spark):
         f"Row(doc_id={a}, n_shingles={n}, component_id={c})"
         for a, n, c in [(1, 26, 1), (1, 26, 1), (2, 0, 2), (None, 26, None), (None, 0, None), (3, 27, 1)]
     )
+
+
+def test_bitmaps_never_hide_a_similar_set():
+    rng = np.random.default_rng(7)
+    sets = []
+    for size in (1, 2, 30, 33, 500, 510, 4000, 5000):
+        base = rng.integers(-(1 << 62), 1 << 62, size)
+        for _ in range(6):
+            changed = np.where(rng.random(size) < rng.uniform(0, 0.2), rng.integers(0, 1 << 60, size), base)
+            sets.append(np.unique(changed[: max(1, int(size * rng.uniform(0.8, 1)))]))
+    sizes, parts = np.array([len(s) for s in sets]), np.arange(len(sets)) // 2
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    needed = np.array([any(p != q and similar(s, t) for t, q in zip(sets, parts)) for s, p in zip(sets, parts)])
+    kept = could_match(sizes, [bitmap(s) for s in sets], parts, 80)
+    assert needed.any() and not (needed & ~kept).any()
+    strangers = [np.unique(rng.integers(0, 1 << 62, size)) for size in range(100, 400)]
+    found = could_match(np.array([len(s) for s in strangers]), [bitmap(s) for s in strangers], np.arange(300), 80)
+    assert not found.any()
+
+
+def test_passages_in_most_texts_do_not_hide_near_copies(spark):
+    # Made-up texts that all hold the same long passage, so that most of their common shingles are its own.
+    rng = random.Random(11)
+    passage = [f"common{i}" for i in range(60)]
+    rows = []
+    for i in range(120):
+        own = [f"t{i}w{k}" for k in range(rng.randrange(40, 160))]
+        rows += [(2 * i, " ".join(own + passage)), (2 * i + 1, edited(rng, own + passage, rng.randrange(8)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(map(tuple, near_copies(docs).collect())) == by_hand(rows)
+
+
+def test_rows_with_one_key_are_one_document(spark):
+    # Made-up texts: document 5 has two, and the second is also that of document 3.
+    one, two = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    docs = spark.createDataFrame([(5, one), (5, two), (3, two), (7, one)], "doc_id long, text string")
+    assert {tuple(r) for r in near_copies(docs).collect()} == {(5, 26, 3), (3, 26, 3), (7, 26, 3)}
+
+
+def test_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(1_500_000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-100_000])), (3, "a b c d e f")]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 1_499_996, 1), (2, 1_399_996, 1), (3, 2, 3)}
