@@ -313,7 +313,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     linkable = sets.filter("n_shingles > 0 AND _id IS NOT NULL")
     first = linkable.groupBy("class").agg(F.min(F.struct("_id", "row")).alias("first"))
     classes = stage(first.select("class", F.col("first._id").alias("rep"), "first.row"), "shingle-classes")
-    reps = sets.join(classes.select("rep", "row"), "row").select("rep", F.col("n_shingles").alias("size"), "prefix", "bits")
+    # Leaving out the copies keeps the wide rows in place: there are far fewer of them than of classes.
+    copies = linkable.select("class", "row").join(classes.select("class", F.col("row").alias("first")), "class")
+    copies = stage(copies.filter("row <> first").select("row"), "equal-sets")
+    reps = linkable.join(copies, "row", "left_anti").select(F.col("_id").alias("rep"), F.col("n_shingles").alias("size"), "prefix", "bits")
     members = _shared(reps, percent)
     members = stage(_comparable(members.withColumn("part", F.col("rep")), reps, percent), "similar-classes")
 
