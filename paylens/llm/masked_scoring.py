@@ -11,35 +11,47 @@ averaged. A document's score is the sum of the log-probabilities of its words, e
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.staging import stage
-from paylens.llm.text import words
+from paylens.llm.text import SPACE, words
 
 #: Places of the neighbours that a word is predicted from.
 AROUND = np.array([-3, -2, -1, 1, 2, 3])
+GAP = int(AROUND.max())
 WIDTH = 16
 #: Leaves for rare words, one for each hashed ending. The lowest bits of a word's id name its leaf.
 ENDINGS = 256
 #: A common word occurs this often at least, and is at least one in so many words.
 LEAST, ONE_IN = 5, 500_000
-#: Rounds of training. Corpora of fewer words than ``SMALL`` are read in every round, others once in all.
-ROUNDS, SMALL = 4, 1_000_000
-#: Parameters that are averaged together.
-PIECE = 4096
+#: Rounds of training, each on its share of the documents. Corpora of fewer words than ``ENOUGH`` are gone over
+#: several times.
+ROUNDS, ENOUGH = 4, 4_000_000
+#: Parameters that are averaged together, and tasks whose changes are.
+PIECE, TASKS = 4096, 512
+#: Forks that are worked out for all words together; the tree has at least ``ENDINGS`` - 1.
+NEAR_ROOT = 32
+#: Words that are scored at a time.
+BLOCK = 16384
+
+
+def word_id(word: Column) -> Column:
+    """A 64-bit id: a hash of the word, then one of its last two letters."""
+    ending = F.pmod(F.xxhash64(F.right(word, F.lit(2))), F.lit(ENDINGS))
+    return F.shiftleft(F.xxhash64(word), 8).bitwiseOR(ending)
 
 
 def word_ids(text: Column) -> Column:
-    """A 64-bit id of each word in order: a hash of the word, then one of its last two letters."""
-    ending = lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(2))), F.lit(ENDINGS))
-    return F.transform(words(text), lambda w: F.shiftleft(F.xxhash64(w), 8).bitwiseOR(ending(w)))
+    """The id of each word in order."""
+    return F.transform(words(text), word_id)
 
 
 class Network:
@@ -78,6 +90,11 @@ class Network:
         self.nodes, self.turns = nodes[order].astype(np.int32), np.where(turns[order], 1, -1).astype(np.float32)
         self.lengths = np.bincount(leaves, minlength=n)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        # Forks are numbered by size, so that every way ends with those near the root, which most words pass.
+        leaves, near = leaves[order], self.nodes - (n - 1 - NEAR_ROOT)
+        self.near_root = np.zeros((n, NEAR_ROOT), np.int8)
+        self.near_root[leaves[near >= 0], near[near >= 0]] = self.turns[near >= 0]
+        self.deep = np.bincount(leaves[near < 0], minlength=n)
 
     def leaves(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The leaf of each word, and whether it shares it with other rare words."""
@@ -86,42 +103,100 @@ class Network:
         known &= place < len(self.common)
         return np.where(known, place, len(self.common) + (ids & (ENDINGS - 1))).astype(np.int32), ~known
 
-    def _forward(self, text: np.ndarray, places: np.ndarray) -> tuple:
-        inputs, offsets, out, bias = self.params
-        around = text[places[:, None] + AROUND]
-        found = inputs[around]
-        hidden = np.tanh(np.einsum("nkd,kd->nd", found, offsets))
-        lengths = self.lengths[text[places]]
-        first = np.cumsum(lengths) - lengths
-        steps = np.repeat(self.starts[text[places]] - first, lengths) + np.arange(lengths.sum())
-        nodes, spread = self.nodes[steps], np.repeat(hidden, lengths, axis=0)
-        forks = out[nodes]
-        sums = np.clip((np.einsum("nd,nd->n", spread, forks) + bias[nodes]), -30, 30) * self.turns[steps]
-        return around, found, hidden, first, nodes, spread, forks, sums, self.turns[steps]
+    def _hidden(self, text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The stretch of ``text`` around the ascending ``places``, its vectors, and the hidden layer."""
+        inputs, offsets, _, _ = self.params
+        stretch = text[places[0] - GAP : places[-1] + GAP + 1]
+        found = inputs.take(stretch, axis=0)
+        near = sum(found[GAP + k : len(found) - GAP + k] * offset for k, offset in zip(AROUND, offsets))
+        return stretch, found, np.tanh(near[places - places[0]])
+
+    def _longest_first(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Order of ``places`` in which those that still have forks ahead come first at every depth."""
+        return np.argsort(-self.deep[text[places]].astype(np.int16), kind="stable")
+
+    def _first_forks(self, leaves: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The turns to ``leaves`` at each fork near the root, 0 if not passed, and how clear they are."""
+        _, _, out, bias = self.params
+        turns = self.near_root.take(leaves, axis=0).astype(np.float32)
+        return turns, np.clip(hidden @ out[-NEAR_ROOT:].T + bias[-NEAR_ROOT:], -30, 30) * turns
+
+    def _forks(self, leaves: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """For each step from ``leaves``, longest ways first, the forks passed before those near the root.
+
+        Yields the forks' numbers, turns and vectors, and how clearly the network takes the right turn.
+        """
+        _, _, out, bias = self.params
+        deep, starts = self.deep[leaves], self.starts[leaves]
+        for step in range(deep.max(initial=0)):
+            steps = starts[: np.searchsorted(-deep, -step)] + step
+            nodes, turns = self.nodes[steps], self.turns[steps]
+            forks = out.take(nodes, axis=0)
+            sums = np.einsum("nd,nd->n", hidden[: len(nodes)], forks) + bias[nodes]
+            yield nodes, turns, forks, np.clip(sums, -30, 30) * turns
 
     def log_probabilities(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Of the leaves at ``places`` of ``text``, which has edges on both sides of each document."""
-        parts = []
-        for at in range(0, len(places), 8192):
-            _, _, _, first, _, _, _, sums, _ = self._forward(text, places[at : at + 8192])
-            parts.append(np.add.reduceat(-np.log1p(np.exp(-sums)), first))
-        return np.concatenate(parts) if parts else np.zeros(0)
-
-    def gradients(self, text: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-        """Of the summed negative log-probabilities, for each of ``params``."""
-        around, found, hidden, first, nodes, spread, forks, sums, turns = self._forward(text, places)
+        """Of the leaves at the ascending ``places`` of ``text``, which has edges on both sides of each document."""
+        found = np.zeros(len(places))
+        for at in range(0, len(places), BLOCK):
+            block = places[at : at + BLOCK]
+            order = self._longest_first(text, block)
+            leaves, hidden = text[block[order]], self._hidden(text, block)[2][order]
+            turns, sums = self._first_forks(leaves, hidden)
+            total = -np.einsum("nk,nk->n", np.log(1 + np.exp(-sums)), np.abs(turns)).astype(np.float64)
+            for nodes, _, _, sums in self._forks(leaves, hidden):
+                total[: len(nodes)] -= np.log(1 + np.exp(-sums))
+            found[at + order] = total
+        return found
+
+    def gradients(self, text: np.ndarray, places: np.ndarray) -> list[tuple]:
+        """Of the summed negative log-probabilities: for each of ``params``, the rows concerned and theirs."""
+        order = self._longest_first(text, places)
+        stretch, found, hidden = self._hidden(text, places)
+        hidden, leaves = hidden[order], text[places[order]]
         inputs, offsets, out, _ = self.params
-        error = -turns / (1 + np.exp(sums))
-        inner = np.add.reduceat(error[:, None] * forks, first, axis=0) * (1 - hidden**2)
-        total = lambda rows, values, n: np.stack([np.bincount(rows, v, n) for v in values.T], 1)
+        turns, sums = self._first_forks(leaves, hidden)
+        first = -turns / (1 + np.exp(sums))
+        inner, nodes, errors = first @ out[-NEAR_ROOT:], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for at, turns, forks, sums in self._forks(leaves, hidden):
+            errors.append(-turns / (1 + np.exp(sums)))
+            nodes.append(at)
+            forks *= errors[-1][:, None]
+            inner[: len(at)] += forks
+        around, shared = np.zeros_like(found), np.zeros((len(found) - 2 * GAP, WIDTH), np.float32)
+        shared[places[order] - places[0]] = inner * (1 - hidden**2)
+        for k, offset in zip(AROUND, offsets):
+            around[GAP + k : len(found) - GAP + k] += shared * offset
+        moved = [np.einsum("nd,nd->d", shared, found[GAP + k : len(found) - GAP + k]) for k in AROUND]
+        error, turned = np.concatenate(errors), np.empty(sum(map(len, nodes)))
+
+        def spread() -> Iterator[np.ndarray]:
+            for column in hidden.T.copy():
+                np.concatenate([column[: len(at)] for at in nodes], out=turned)
+                yield np.multiply(turned, error, out=turned)
+            yield error
+
+        forks, sums = row_sums(np.concatenate(nodes), spread(), len(out))
+        forks = np.append(forks, np.arange(len(out) - NEAR_ROOT, len(out)))
+        sums = np.vstack((sums, np.column_stack((first.T @ hidden, first.sum(0)))))
         return [
-            total(around.ravel(), (inner[:, None] * offsets).reshape(-1, WIDTH), len(inputs)),
-            np.einsum("nd,nkd->kd", inner, found),
-            total(nodes, error[:, None] * spread, len(out)),
-            np.bincount(nodes, error, len(out)),
+            row_sums(stretch, around.T, len(inputs)),
+            (slice(None), np.stack(moved)),
+            (forks, sums[:, :-1]),
+            (forks, sums[:, -1]),
         ]
 
 
+def row_sums(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``size`` rows occur in ``rows``, and for each of them the sums of ``columns``."""
+    place = np.zeros(size, np.int64)
+    place[rows] = 1
+    found = np.flatnonzero(place)
+    place[found] = np.arange(len(found))
+    rows = place[rows]
+    return found, np.stack([np.bincount(rows, column, len(found)).astype(np.float32) for column in columns], 1)
+
+
 @dataclass
 class Model:
     """A trained network and the counts ``word, n`` of all words."""
@@ -132,9 +207,9 @@ class Model:
 
 def laid_out(lists: pa.ListArray, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All documents in one array with edges between them, the places of their words, and their lengths."""
-    counts, gap = np.diff(lists.offsets.to_numpy()), int(AROUND.max())
-    places = np.arange(counts.sum()) + gap * (np.repeat(np.arange(len(counts)), counts) + 1)
-    text = np.full(counts.sum() + gap * (len(counts) + 1), edge, np.int32)
+    counts = np.diff(lists.offsets.to_numpy())
+    places = np.arange(counts.sum()) + GAP * (np.repeat(np.arange(len(counts)), counts) + 1)
+    text = np.full(counts.sum() + GAP * (len(counts) + 1), edge, np.int32)
     text[places] = lists.flatten().to_numpy(zero_copy_only=False)
     return text, places, counts
 
@@ -161,10 +236,10 @@ def encoded(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
 
 def train(documents: DataFrame, network: Network, n_words: int, rate: float = 0.1) -> None:
     """Fit ``network`` to encoded ``documents`` of ``n_words`` in all."""
-    repeats = int(np.clip(SMALL // max(n_words, 1), 1, 20))
+    repeats = int(np.clip(ENOUGH // max(n_words, 1), 1, 80))
     size = int(np.clip(n_words // 200, 512, 32768))
     for turn in range(ROUNDS):
-        chosen = documents if n_words < SMALL else documents.filter(F.pmod("_row", F.lit(ROUNDS)) == turn)
+        chosen = documents.filter(F.pmod("_row", F.lit(ROUNDS)) == turn)
         shared = documents.sparkSession.sparkContext.broadcast(network)
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,24 +250,29 @@ def train(documents: DataFrame, network: Network, n_words: int, rate: float = 0.
                 text, places, _ = laid_out(batch.column(0), local.edge)
                 seen += len(places)
                 for _ in range(repeats):
-                    order = rng.permutation(places)
-                    for at in range(0, len(order), size):
-                        for p, g, s in zip(local.params, local.gradients(text, order[at : at + size]), squares):
-                            s += g * g
-                            p -= rate * g / np.sqrt(s)
+                    for at in rng.permutation(np.arange(0, len(places), size)):
+                        found = local.gradients(text, places[at : at + size])
+                        for p, s, (rows, g) in zip(local.params, squares, found):
+                            s[rows] = total = s[rows] + g * g
+                            p[rows] -= rate * g / np.sqrt(total)
             change = np.concatenate([(p - b).ravel() for p, b in zip(local.params, before)])
             local.params = before
+            part = TaskContext.get().partitionId() // TASKS
             for piece, at in enumerate(range(0, len(change) if seen else 0, PIECE)):
-                row = {"piece": [piece], "seen": [seen], "change": [change[at : at + PIECE].tobytes()]}
-                yield pa.RecordBatch.from_pydict(row, pa.schema([("piece", pa.int32()), ("seen", pa.int64()), ("change", pa.binary())]))
+                row = [[piece], [part], [seen], [change[at : at + PIECE].tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in row], ["piece", "part", "seen", "change"])
 
         def average(rows: pd.DataFrame) -> pd.DataFrame:
             changes = np.stack([np.frombuffer(c, np.float32) for c in rows["change"]])
             mean = np.average(changes, axis=0, weights=rows["seen"]).astype(np.float32)
-            return pd.DataFrame({"piece": rows["piece"][:1], "change": [mean.tobytes()]})
-
-        changes = chosen.select("_leaves").mapInArrow(fit, "piece int, seen long, change binary")
-        found = changes.groupBy("piece").applyInPandas(average, "piece int, change binary").toArrow().sort_by("piece")
+            return rows[:1].assign(seen=rows["seen"].sum(), change=[mean.tobytes()])
+
+        schema = "piece long, part long, seen long, change binary"
+        changes = chosen.select("_leaves").mapInArrow(fit, schema)
+        # Averaged in two steps, so that no group grows with the number of tasks.
+        for keys in (["piece", "part"], ["piece"]):
+            changes = changes.groupBy(keys).applyInPandas(average, schema)
+        found = changes.toArrow().sort_by("piece")
         if found.num_rows:
             change = np.frombuffer(b"".join(found["change"].to_pylist()), np.float32)
             ends = np.cumsum([p.size for p in network.params])
@@ -201,7 +281,8 @@ def train(documents: DataFrame, network: Network, n_words: int, rate: float = 0.
 
 def fit_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     """A model of all ``docs``, and the encoded documents."""
-    counts = docs.select(F.explode(word_ids(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    found = docs.select(F.explode(F.split(text, SPACE)).alias("word")).filter("word <> ''")
+    counts = found.groupBy(word_id(F.col("word")).alias("word")).agg(F.count("*").alias("n"))
     vocabulary = stage(counts, "vocabulary")
     n_words = vocabulary.agg(F.sum("n")).first()[0] or 0
     is_common = F.col("n") >= max(LEAST, n_words // ONE_IN)

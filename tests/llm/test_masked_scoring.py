@@ -7,7 +7,7 @@ import numpy as np
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
 
-from paylens.llm.masked_scoring import AROUND, ENDINGS, encoded, fit_model, score, score_documents, word_ids
+from paylens.llm.masked_scoring import AROUND, ENDINGS, GAP, Network, encoded, fit_model, score, score_documents, word_ids
 
 
 def sentences(rng: random.Random, n: int) -> str:
@@ -76,6 +76,24 @@ def test_every_word_has_its_own_probability(spark):
     assert np.isclose(np.exp(logp).sum(), 1, atol=1e-3)
 
 
+def test_gradients_equal_small_differences():
+    rng = np.random.default_rng(1)
+    network = Network(np.arange(40), rng.integers(5, 900, 40), rng.integers(0, 50, ENDINGS))
+    network.params = [rng.normal(0, 0.3, p.shape) for p in network.params]
+    text = rng.integers(0, network.edge, 200)
+    places = np.sort(rng.choice(np.arange(GAP, 200 - GAP), 120, replace=False))
+    for param, (rows, found) in zip(network.params, network.gradients(text, places)):
+        full = np.zeros(param.shape)
+        full[rows] = found
+        for at in rng.choice(param.size, 40, replace=False):
+            place, sums = np.unravel_index(at, param.shape), []
+            for step in (1e-4, -2e-4):
+                param[place] += step
+                sums.append(-network.log_probabilities(text, places).sum())
+            param[place] += 1e-4
+            assert np.isclose(full[place], (sums[0] - sums[1]) / 2e-4, atol=2e-3)
+
+
 def test_odd_inputs(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     (row,) = score_documents(spark.createDataFrame([(None, None, 5)], "doc_id long, text string, n_words int")).collect()
