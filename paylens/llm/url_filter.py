@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from paylens.llm.staging import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Segments below this depth are one wildcard together.
-DEPTH = 3
 
 
 def split_url(df: DataFrame, url: str = "url") -> DataFrame:
@@ -42,11 +40,9 @@ def matching_rule(rules: tuple[str, ...]) -> Column:
 
 
 def _shape() -> Column:
-    """The first segments of a path with their numbers as wildcards, deeper ones as one."""
+    """The segments of a path with their numbers as wildcards."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shapes = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.regexp_replace(s, "[0-9]+", "*"))
-    deeper = F.when(F.size(segments) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.array_join(F.concat(shapes, deeper), "/")
+    return F.array_join(F.transform(segments, lambda s: F.regexp_replace(s, "[0-9]+", "*")), "/")
 
 
 def template_tree(shapes: DataFrame, min_pages: int, min_difference: float) -> DataFrame:
@@ -55,25 +51,34 @@ def template_tree(shapes: DataFrame, min_pages: int, min_difference: float) -> D
     ``shapes`` has ``host, shape, pages, labelled, bad``. The tree is walked from the root, a level
     at a time. A branch keeps its own name if at least ``min_pages`` pages have it and its share of
     bad pages lies ``min_difference`` standard errors or more from that of its siblings together.
+    The walk ends where no node is left that has ``min_pages`` pages, some of them good and some
+    bad: nothing below can be told apart any more, and all further segments are wildcards.
     """
-    tree = shapes.withColumn("template", F.lit(""))
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
-    for depth in range(DEPTH + 1):
+    tree, depth = shapes.withColumn("template", F.lit("")), 0
+    counts = ("pages", "labelled", "bad")
+    while True:
         tree = tree.withColumn("segment", F.get(F.split("shape", "/"), F.lit(depth)))
-        branches = tree.filter("segment <> ''").groupBy("host", "template", "segment").agg(*sums)
-        parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
+        branches = tree.filter("segment <> ''").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in counts))
+        parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in counts))
+        mixed = (F.col("all_pages") >= min_pages) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled"))
+        parents = stage(parents.filter(mixed), "url-parents")
+        if parents.isEmpty():
+            break
         others, others_bad = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") - F.col("bad")
         rate = F.try_divide("all_bad", "all_labelled")
         error = F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
         apart = F.abs(F.try_divide("bad", "labelled") - F.try_divide(others_bad, others)) >= min_difference * error
-        named = branches.join(parents, ["host", "template"]).filter((F.col("pages") >= min_pages) & apart & (error > 0))
+        named = branches.join(parents, ["host", "template"]).filter((F.col("pages") >= min_pages) & apart)
         named = named.select("host", "template", "segment", F.lit(True).alias("named"))
         tree = tree.join(stage(named, "url-branches"), ["host", "template", "segment"], "left")
         part = F.when(F.coalesce("segment", F.lit("")) == "", "").otherwise(
             F.concat(F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*"))
         )
         tree = stage(tree.withColumn("template", F.concat("template", part)).drop("segment", "named"), "url-tree")
-    return tree
+        depth += 1
+    segments = F.when(F.col("shape") == "", 0).otherwise(F.size(F.split("shape", "/")))
+    rest = F.repeat(F.lit("/*"), F.greatest(segments - depth, F.lit(0)))
+    return tree.withColumn("template", F.concat("template", rest)).drop("segment")
 
 
 def filter_urls(

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from paylens.llm.queries import url_verdicts
 from paylens.llm.url_filter import filter_urls
 
@@ -46,6 +48,16 @@ def test_a_bad_branch_is_rejected_and_similar_ones_are_merged(spark):
     } == {"/ads/*", "/*/*"}
 
 
+@pytest.mark.parametrize("above", [3, 5])
+def test_a_bad_branch_deep_in_the_tree_is_rejected(spark, above):
+    """The branch lies below segments that all pages share, and below others that few pages share."""
+    start = "/".join(f"part{chr(97 + i)}" for i in range(above - 1))
+    urls = [(f"http://deep.example/{start}/topic{chr(97 + i % 26)}{i % 7}/{s}/p/{i}.html", s == "spam") for s in ("spam", "news", "help") for i in range(400)]
+    found = filter_urls(spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert {r.verdict for r in found if "/spam/" in r.url} == {"block"}
+    assert {r.verdict for r in found if "/spam/" not in r.url} == {"allow"}
+
+
 def test_stored_pages(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet").collect()
     found = url_verdicts(spark, odd).collect()
