@@ -5,8 +5,8 @@ index maps each key to its own slot out of as many slots as there are documents;
 fingerprint of the key and the place of its ids. A lookup costs a few hashes, whatever the number
 of documents, and the fingerprint tells keys that are not in the shard.
 
-Shards end with the high byte of an id, which is zero. That byte is what Spark's text writer puts
-after each value, so Spark writes the files to any storage it reaches.
+Shards end with a zero byte. That byte is what Spark's text writer puts after each value, so Spark
+writes the files to any storage it reaches.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ MAGIC = b"IDS1"
 HEADER = struct.Struct("<4s6Q")
 END_ID = 2
 SHARD_IDS = 4 << 20
+#: Shards in a file, which is read whole.
+FILE_SHARDS = 16
 #: Slots of a level of the index for each key that reaches it.
 LOOSE = 1.6
 
@@ -111,8 +113,8 @@ class Shard:
         self.lengths = np.frombuffer(data, np.uint64, n, at + 12 * n)
         at += 20 * n
         self.index = PerfectHash.load(data[at : at + index])
-        self.size = at + index + self.width * self.n_ids
-        self.ids = data[at + index : self.size]
+        end = at + index + self.width * self.n_ids
+        self.ids, self.size = data[at + index : end], end + 1
 
     def ids_at(self, slot: int) -> np.ndarray:
         start = self.width * int(self.offsets[slot])
@@ -160,7 +162,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
 
         def shard() -> pa.RecordBatch:
             data = pack_shard(partition, number, keys, ids, len(end))
-            return pa.RecordBatch.from_pydict({"shard": pa.array([data[:-1]], pa.binary())})
+            return pa.RecordBatch.from_pydict({"shard": pa.array([data], pa.binary())})
 
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
@@ -176,7 +178,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(pack, "shard binary").select(F.col("shard").cast("string")).write.option("lineSep", "\0").text(path)
+    packed = ordered.mapInArrow(pack, "shard binary").select(F.col("shard").cast("string"))
+    packed.write.options(lineSep="\0", maxRecordsPerFile=FILE_SHARDS).text(path)
 
 
 def shards(data: bytes) -> Iterator[Shard]:

@@ -47,6 +47,13 @@ def test_round_trip_in_key_order(spark):
     assert hits == {0: ids[0].tolist(), 7: ids[7].tolist()}
 
 
+def test_end_ids_of_two_bytes(spark):
+    path = fresh_path(spark, "shards")
+    write_shards(spark.createDataFrame([(1, "one"), (2, "")], "doc_id long, text string"), path, tokenizer_path(), end_id=50000)
+    found = {r.doc_id: r.ids for r in look_up(spark, path, [1, 2]).collect()}
+    assert found == {1: [*plain_ids(["one"])[0][:-1].tolist(), 50000], 2: [50000]}
+
+
 def test_empty_and_stored_tables(spark, odd):
     path = fresh_path(spark, "shards")
     write_shards(spark.createDataFrame([], SCHEMA), path, tokenizer_path())
