@@ -35,9 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target shares of the words."""
-    sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    mixed = source_mix.apply_mix(docs, source_mix.plan_mix(sized)).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    plan = source_mix.plan_mix(stage(sized.drop("document"), "document-sizes"))
+    mixed = source_mix.apply_mix(sized, plan).filter("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
