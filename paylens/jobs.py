@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import (
+    associations,
     comparisons,
     curation,
+    directory,
     distributions,
     drift,
     evaluation,
@@ -24,7 +26,7 @@ from paylens.plans import (
     summaries,
     updates,
 )
-from paylens.streaming import release_ingest
+from paylens.streaming import ownership_alerts, release_ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +45,9 @@ JOBS: dict[str, Job] = {
         updates.update_general_payments,
         refresh.refresh_from_release,
         drift.scoring_feature_drift,
+        associations.feature_associations,
+        directory.physician_directory,
+        ownership_alerts.ownership_alerts,
         summaries.table_row_counts,
         summaries.dispute_summary,
         summaries.class_balance,
