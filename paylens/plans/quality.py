@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paylens.functions.columns import payment_date
 from paylens.layouts import AMOUNT, DISPUTE_FLAG, GENERAL, GENERAL_COLUMNS, PAYMENT_TABLES, PHYSICIAN_ID, TYPED
 from paylens.operators import profile
+from paylens.operators.key_filter import split_repeated
 from paylens.sources.tables import read_table, register_external
 from paylens.workspace import Workspace
 
@@ -95,25 +96,28 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 def repeats(general: DataFrame) -> DataFrame:
     """Records held by more than one row and whether their copies agree in every column.
 
-    Only the record id and a row fingerprint cross the shuffle, not the wide rows.
+    Only the record id and a row fingerprint cross the shuffle, not the wide rows. Its two numbers are
+    compared one by one, as Spark would have to sort all rows to find the least of a pair.
     """
     return (
         general.select("record_id", row_fingerprint(general).alias("fp"))
+        .select("record_id", "fp.*")
         .groupBy("record_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
+        .agg(F.count(F.lit(1)).alias("copies"), *(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in "ab"))
         .filter(F.col("copies") > 1)
-        .select("record_id", "copies", (F.col("lo") == F.col("hi")).alias("identical"))
+        .select("record_id", "copies", ((F.col("min_a") == F.col("max_a")) & (F.col("min_b") == F.col("max_b"))).alias("identical"))
     )
 
 
 def one_row_per_record(df: DataFrame) -> DataFrame:
     """One row of each ``record_id``.
 
-    De-duplication aggregates map-side first, so every task sends at most one row per record id
-    into the shuffle: a record delivered in a huge number of copies costs one row per task, not
-    one task holding all its copies (which a window per record id would need).
+    Record ids are counted first, so that only the wide rows of repeated records are shuffled. These
+    are aggregated map-side: a record delivered in a huge number of copies costs one row per task,
+    not one task holding all its copies (which a window per record id would need).
     """
-    return df.dropDuplicates(["record_id"])
+    once, repeated = split_repeated(df, "record_id")
+    return once.unionByName(repeated.dropDuplicates(["record_id"]))
 
 
 def repeated_payment_records(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -119,6 +119,17 @@ def test_one_hot_record_collapses(spark):
     assert got == {"hot": (3000, True), "odd": (2, False)}
 
 
+def test_records_delivered_once_stay_in_their_task(spark):
+    from pyspark.sql import functions as F
+
+    from paylens.plans.quality import one_row_per_record
+
+    df = spark.range(0, 2000, 1, 4).selectExpr("CAST(id % 1990 AS STRING) AS record_id", "id")
+    unique = one_row_per_record(df).select("record_id", "id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r["record_id"]) for r in unique) == list(range(1990))
+    assert sum(r["task"] == r["id"] // 500 for r in unique) > 1900
+
+
 def test_profiles_match_sql(spark, odd):
     assert_same(quality.null_profile(spark, odd), odd, quality.NULL_PROFILE_SQL)
     assert_same(quality.column_statistics(spark, odd), odd, quality.COLUMN_STATISTICS_SQL)
