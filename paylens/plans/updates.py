@@ -9,7 +9,7 @@ it last, in one catalog operation, so they always see a whole release. The histo
 update: one that stopped halfway and runs again writes its partition again instead of adding to it.
 
 Only record ids, row fingerprints and amounts are shuffled to compare the releases. Whole rows move just
-where a record was corrected or withdrawn, or where a large number of those keeps Spark from a broadcast.
+where a record was corrected or withdrawn.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.layouts import AMOUNT, GENERAL
+from paylens.operators.key_filter import split_by_keys
 from paylens.plans.quality import one_row_per_record, row_fingerprint
 from paylens.sources.tables import read_table
 from paylens.workspace import Workspace
@@ -37,21 +38,23 @@ def compare_releases(before: DataFrame, after: DataFrame) -> DataFrame:
     ``rows`` is the most rows that either release has for the record.
     """
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select("record_id", F.struct(row_fingerprint(df).alias("print"), F.col(AMOUNT).alias("amount")).alias(name))
+    def side(df: DataFrame, when: str) -> DataFrame:
+        columns = {"a": F.col("print.a"), "b": F.col("print.b"), "amount": F.col(AMOUNT)}
+        prints = df.select("record_id", AMOUNT, row_fingerprint(df).alias("print"))
+        return prints.select("record_id", *(c.alias(f"{name}_{when}") for name, c in columns.items()))
 
+    # Plain numbers are aggregated by hashing; for structs, Spark would sort all records.
     both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
-    found = both.groupBy("record_id").agg(
-        F.max("before").alias("before"), F.max("after").alias("after"), F.greatest(F.count("before"), F.count("after")).alias("rows")
-    )
+    values = [f"{name}_{when}" for when in ("before", "after") for name in ("a", "b", "amount")]
+    counts = [F.count(f"a_{when}").alias(when) for when in ("before", "after")]
+    found = both.groupBy("record_id").agg(*(F.max(c).alias(c) for c in values), *counts)
     status = (
-        F.when(F.col("before").isNull(), "added")
-        .when(F.col("after").isNull(), "removed")
-        .when(F.col("before.print") != F.col("after.print"), "changed")
+        F.when(F.col("before") == 0, "added")
+        .when(F.col("after") == 0, "removed")
+        .when((F.col("a_before") != F.col("a_after")) | (F.col("b_before") != F.col("b_after")), "changed")
         .otherwise("unchanged")
     )
-    amounts = [F.col(f"{when}.amount").alias(f"amount_{when}") for when in ("before", "after")]
-    return found.select("record_id", status.alias("status"), *amounts, "rows")
+    return found.select("record_id", status.alias("status"), "amount_before", "amount_after", F.greatest("before", "after").alias("rows"))
 
 
 def _state(ws: Workspace, table: str) -> tuple[str | None, int]:
@@ -82,7 +85,8 @@ def apply_release_update(ws: Workspace, release: DataFrame, table: str = STORED)
         free = SLOTS[slot == SLOTS[0]]
         ws.save(release, f"{table}_{free}")
         replaced = changes.filter(F.col("status").isin("changed", "removed")).select("record_id")
-        ws.replace_partition(stored.join(replaced, "record_id", "left_semi"), f"{table}_history", "update_number", updates + 1)
+        _, candidates = split_by_keys(stored, replaced, "record_id")
+        ws.replace_partition(candidates.join(replaced, "record_id", "left_semi"), f"{table}_history", "update_number", updates + 1)
         ws.spark.sql(
             f"CREATE OR REPLACE VIEW {ws.qualified(table)} TBLPROPERTIES ('slot' = '{free}', 'updates' = '{updates + 1}') "
             f"AS SELECT * FROM {ws.qualified(f'{table}_{free}')}"
