@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.layouts import GENERAL, OWNERSHIP, PAYMENT_TABLES, RESEARCH
+from paylens.operators.key_filter import split_repeated
 from paylens.plans.curation import trimmed
 from paylens.sources.tables import read_table
 from paylens.workspace import Workspace
@@ -26,7 +27,8 @@ def mentions(table: DataFrame, name: str) -> DataFrame:
     """
     recipient = next(count for count, source in COUNTS.items() if source == name)
     groups = [RECIPIENT, *(INVESTIGATORS if name == RESEARCH else ())]
-    records = table.select("record_id", *(c for columns in groups for c in columns)).distinct()
+    once, repeated = split_repeated(table.select("record_id", *(c for columns in groups for c in columns)), "record_id")
+    records = once.unionByName(repeated.distinct())
     people = F.array(*(F.struct(*(F.col(c).alias(as_) for c, as_ in zip(columns, ("id", *DETAILS)))) for columns in groups))
     investigators = F.array(*(F.col(columns[0]) for columns in groups[1:])).cast("array<string>")
     each = records.select(investigators.alias("investigators"), F.posexplode(people).alias("place", "person"))
@@ -41,13 +43,14 @@ def mentions(table: DataFrame, name: str) -> DataFrame:
 def directory(people: DataFrame) -> DataFrame:
     """Each physician's most frequent details, the first in byte order of equals, and counts.
 
-    Mentions are counted by physician, kind of detail and value, in each task first, so a physician with
-    most of the mentions takes one row for every spelling.
+    Mentions with the same details are counted first, in each task before any is shuffled, so that only one
+    row for each spelling of a physician is taken apart into its details.
     """
+    mentions = people.groupBy(*people.columns).agg(F.count("*").alias("mentions"))
     facts = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in (*DETAILS, "counted")))
-    rows = people.select("id", F.explode(facts).alias("fact")).select("id", "fact.*")
+    rows = mentions.select("id", "mentions", F.explode(facts).alias("fact")).select("id", "mentions", "fact.*")
     # Missing details count 0 but keep their rows, so physicians without any detail have an entry.
-    counts = rows.groupBy("id", "kind", "value").agg(F.count("value").alias("n"))
+    counts = rows.groupBy("id", "kind", "value").agg(F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("mentions"))).alias("n"))
     usual = lambda kind: F.min(F.when((F.col("kind") == kind) & (F.col("n") > 0), F.struct((-F.col("n")).alias("n"), "value")))["value"]
     total = lambda name: F.coalesce(F.max(F.when((F.col("kind") == "counted") & (F.col("value") == name), F.col("n"))), F.lit(0))
     return counts.groupBy(F.col("id").alias("physician_profile_id")).agg(

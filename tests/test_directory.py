@@ -24,3 +24,10 @@ def test_usual_details(spark):
     rows = [("1", "Bo", None, None, "TX", "interests"), ("1", "Al", None, None, "NY", None), ("1", "Al", None, None, "TX", "investigations"), ("1", "Bo", None, None, "", "interests"), ("2",) + (None,) * 5]
     people = spark.createDataFrame(rows, "id string, first_name string, last_name string, specialty string, state string, counted string")
     assert {tuple(r) for r in directory.directory(people).collect()} == {("1", "Al", None, None, "TX", 0, 0, 2, 1), ("2", None, None, None, None, 0, 0, 0, 0)}
+
+
+def test_records_delivered_once_stay_in_their_task(spark):
+    columns = ("record_id", *directory.RECIPIENT)
+    table = spark.range(0, 2000, 1, 4).select(*(F.col("id").cast("string").alias(c) for c in columns))
+    found = directory.mentions(table, "general_payments").select("id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 2000 and all(r["task"] == int(r["id"]) // 500 for r in found)
