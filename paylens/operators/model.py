@@ -47,17 +47,23 @@ def with_label_text(rows: DataFrame, label: str) -> DataFrame:
     return rows.withColumn(LABEL_TEXT, F.col(label).cast("string"))
 
 
-def fit(rows: DataFrame, features: Sequence[str], label: str, max_iter: int = 10, reg_param: float = 0.01) -> PipelineModel:
+def fit(
+    rows: DataFrame, features: Sequence[str], label: str, max_iter: int = 10, reg_param: float = 0.01, stored: bool = False
+) -> PipelineModel:
     """Fit the pipeline on rows holding ``features`` and an integer 0/1 ``label``.
 
     The training rows are kept in executor memory (spilling to disk) while the indexer and the
-    solver pass over them, so their features are computed once per fit, not once per pass.
+    solver pass over them, so their features are computed once per fit, not once per pass. Rows that the caller has
+    ``stored`` already are not kept a second time; the solver keeps its own blocks of them anyway.
     """
-    training = with_label_text(rows, label).persist()
+    training = with_label_text(rows, label)
+    if not stored:
+        training.persist()
     try:
         model = dispute_pipeline(features, max_iter, reg_param).fit(training)
     finally:
-        training.unpersist()
+        if not stored:
+            training.unpersist()
     if len(model.stages[0].labelsArray[0]) < 2:
         raise OneClassError("training rows hold one class only")
     return model

@@ -97,12 +97,18 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_experiment(rows: DataFrame, max_iter: int, reg_param: float, seed: int) -> tuple[PipelineModel, dict]:
-    """Split, fit on the training rows and evaluate on the test rows."""
+    """Split, fit on the training rows and evaluate on the test rows. The caller keeps ``rows`` persisted.
+
+    The test rows are scored once; all metrics come from their stored scores.
+    """
     train, test = _split(rows, seed)
-    model = M.fit(train, MODEL_FEATURES, LABEL, max_iter, reg_param)
-    scored = M.score(model, test).withColumn("_g", F.lit(1))
-    metrics = evaluate_scores(scored, "_g", "probability", LABEL).first()
-    errors = error_rate_rmse(scored, "_g", "probability", LABEL).first()
+    model = M.fit(train, MODEL_FEATURES, LABEL, max_iter, reg_param, stored=True)
+    scored = M.score(model, test).select(F.lit(1).alias("_g"), "probability", LABEL).persist()
+    try:
+        metrics = evaluate_scores(scored, "_g", "probability", LABEL).first()
+        errors = metrics or error_rate_rmse(scored, "_g", "probability", LABEL).first()
+    finally:
+        scored.unpersist()
     counts = assign_split(rows, seed).groupBy().agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows")
     ).first()

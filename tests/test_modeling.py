@@ -85,3 +85,13 @@ def test_compare_feature_sets(spark, sf001):
     rows = {r["feature_set"]: r for r in modeling.compare_feature_sets(spark, sf001).collect()}
     assert set(rows) == {"all_six", "fachgebiet_medikament"}
     assert rows["all_six"]["train_rows"] == rows["fachgebiet_medikament"]["train_rows"]
+
+
+def test_stored_rows_are_not_kept_twice(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 3 = 0 AS INT) AS strittig").persist()
+    kept, persist = [], type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    stored = M.coefficients(M.fit(rows, ["a"], "strittig", stored=True))
+    assert not kept
+    assert dict(stored) == pytest.approx(dict(M.coefficients(M.fit(rows, ["a"], "strittig"))))
+    rows.unpersist()
