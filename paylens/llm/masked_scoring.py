@@ -37,10 +37,11 @@ LEAST, ONE_IN = 5, 500_000
 ROUNDS, ENOUGH = 4, 4_000_000
 #: Parameters that are averaged together, and tasks whose changes are.
 PIECE, TASKS = 4096, 512
-#: Forks that are worked out for all words together; the tree has at least ``ENDINGS`` - 1.
-NEAR_ROOT = 32
+#: Branches of the tree, which has at least ``ENDINGS`` leaves. A branch's largest forks and those on the way to it are
+#: worked out for all of its words together.
+BRANCHES, LARGEST = 64, 32
 #: Words that are scored at a time.
-BLOCK = 16384
+BLOCK = 32768
 
 
 def word_id(word: Column) -> Column:
@@ -90,11 +91,27 @@ class Network:
         self.nodes, self.turns = nodes[order].astype(np.int32), np.where(turns[order], 1, -1).astype(np.float32)
         self.lengths = np.bincount(leaves, minlength=n)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        # Forks are numbered by size, so that every way ends with those near the root, which most words pass.
-        leaves, near = leaves[order], self.nodes - (n - 1 - NEAR_ROOT)
-        self.near_root = np.zeros((n, NEAR_ROOT), np.int8)
-        self.near_root[leaves[near >= 0], near[near >= 0]] = self.turns[near >= 0]
-        self.deep = np.bincount(leaves[near < 0], minlength=n)
+        self._branches(leaves[order], n)
+
+    def _branches(self, leaves: np.ndarray, n: int) -> None:
+        """Part the tree into ``BRANCHES``, each with the forks that most of its words pass."""
+        # Forks are numbered by size, so that every way ends with those at the trunk.
+        trunk = self.nodes >= n - BRANCHES
+        first = self.starts + np.bincount(leaves[~trunk], minlength=n)
+        _, self.branch = np.unique(self.nodes[first] * 2 + (self.turns[first] > 0), return_inverse=True)
+        self.branch = self.branch.astype(np.uint8)
+        pairs = np.unique(self.branch[leaves] * np.int64(n) + n - 1 - self.nodes)
+        branches, forks = pairs // n, n - 1 - pairs % n
+        starts = np.searchsorted(branches, np.arange(BRANCHES + 1))
+        kept = [forks[a:b][: np.count_nonzero(forks[a:b] >= n - BRANCHES) + LARGEST] for a, b in zip(starts, starts[1:])]
+        self.shared = np.unique(np.concatenate(kept))
+        self.forks = [np.searchsorted(self.shared, found) for found in kept]
+        column = np.arange(len(pairs)) - starts[branches]
+        column = column[np.searchsorted(pairs, self.branch[leaves] * np.int64(n) + n - 1 - self.nodes)]
+        near = column < np.array([len(found) for found in kept])[self.branch[leaves]]
+        self.ways = np.zeros((n, max(map(len, kept))), np.int8)
+        self.ways[leaves[near], column[near]] = self.turns[near]
+        self.deep = np.bincount(leaves[~near], minlength=n).astype(np.int16)
 
     def leaves(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The leaf of each word, and whether it shares it with other rare words."""
@@ -104,25 +121,35 @@ class Network:
         return np.where(known, place, len(self.common) + (ids & (ENDINGS - 1))).astype(np.int32), ~known
 
     def _hidden(self, text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The stretch of ``text`` around the ascending ``places``, its vectors, and the hidden layer."""
+        """The stretch of ``text`` around the ascending ``places``, its vectors, and the hidden layer between its edges."""
         inputs, offsets, _, _ = self.params
         stretch = text[places[0] - GAP : places[-1] + GAP + 1]
         found = inputs.take(stretch, axis=0)
-        near = sum(found[GAP + k : len(found) - GAP + k] * offset for k, offset in zip(AROUND, offsets))
-        return stretch, found, np.tanh(near[places - places[0]])
+        near = found[: len(found) - 2 * GAP] * offsets[0]
+        moved = np.empty_like(near)
+        for k, offset in zip(AROUND[1:], offsets[1:]):
+            near += np.multiply(found[GAP + k : len(found) - GAP + k], offset, out=moved)
+        return stretch, found, np.tanh(near, out=near)
 
-    def _longest_first(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Order of ``places`` in which those that still have forks ahead come first at every depth."""
-        return np.argsort(-self.deep[text[places]].astype(np.int16), kind="stable")
+    def _near_forks(self, leaves: np.ndarray, hidden: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """For each branch, whose words end at ``ends`` of ``leaves``, all of its shared forks together.
 
-    def _first_forks(self, leaves: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The turns to ``leaves`` at each fork near the root, 0 if not passed, and how clear they are."""
+        Yields the words' slice and hidden layers with a 1, the forks' places in ``shared``, their vectors, the turns,
+        0 where a word does not pass, and how clearly the network takes the right ones.
+        """
         _, _, out, bias = self.params
-        turns = self.near_root.take(leaves, axis=0).astype(np.float32)
-        return turns, np.clip(hidden @ out[-NEAR_ROOT:].T + bias[-NEAR_ROOT:], -30, 30) * turns
-
-    def _forks(self, leaves: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
-        """For each step from ``leaves``, longest ways first, the forks passed before those near the root.
+        shared = np.column_stack((out[self.shared], bias[self.shared]))
+        layers = np.column_stack((hidden, np.ones(len(hidden), hidden.dtype)))
+        for places, start, end in zip(self.forks, [0, *ends.tolist()], ends.tolist()):
+            if start < end:
+                layer, forks = layers[start:end], shared.take(places, axis=0)
+                turns = self.ways.take(leaves[start:end], axis=0)[:, : len(places)].astype(np.float32)
+                sums = layer @ forks.T
+                sums *= turns
+                yield slice(start, end), layer, places, forks, turns, sums
+
+    def _deep_forks(self, leaves: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """For each step from ``leaves``, longest ways first, the forks passed before those of the branch.
 
         Yields the forks' numbers, turns and vectors, and how clearly the network takes the right turn.
         """
@@ -133,60 +160,101 @@ class Network:
             nodes, turns = self.nodes[steps], self.turns[steps]
             forks = out.take(nodes, axis=0)
             sums = np.einsum("nd,nd->n", hidden[: len(nodes)], forks) + bias[nodes]
-            yield nodes, turns, forks, np.clip(sums, -30, 30) * turns
+            yield nodes, turns, forks, sums * turns
+
+    def _orders(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``leaves`` by branch, where each branch ends, and those with deep forks, most of them first."""
+        branch, deep = self.branch[leaves], self.deep[leaves]
+        ends = np.cumsum(np.bincount(branch, minlength=BRANCHES))
+        return np.argsort(branch, kind="stable"), ends, np.argsort(-deep, kind="stable")[: np.count_nonzero(deep)]
 
     def log_probabilities(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of the leaves at the ascending ``places`` of ``text``, which has edges on both sides of each document."""
         found = np.zeros(len(places))
         for at in range(0, len(places), BLOCK):
             block = places[at : at + BLOCK]
-            order = self._longest_first(text, block)
-            leaves, hidden = text[block[order]], self._hidden(text, block)[2][order]
-            turns, sums = self._first_forks(leaves, hidden)
-            total = -np.einsum("nk,nk->n", np.log(1 + np.exp(-sums)), np.abs(turns)).astype(np.float64)
-            for nodes, _, _, sums in self._forks(leaves, hidden):
-                total[: len(nodes)] -= np.log(1 + np.exp(-sums))
-            found[at + order] = total
+            leaves, hidden = text[block], self._hidden(text, block)[2].take(block - block[0], axis=0)
+            order, ends, longest = self._orders(leaves)
+            total = np.zeros(len(order))
+            for part, _, _, _, turns, sums in self._near_forks(leaves[order], hidden.take(order, axis=0), ends):
+                total[part] = np.einsum("nk,nk->n", losses(sums), np.abs(turns))
+            found[at + order] = -total
+            total = np.zeros(len(longest))
+            for nodes, _, _, sums in self._deep_forks(leaves[longest], hidden.take(longest, axis=0)):
+                total[: len(nodes)] += losses(sums)
+            found[at + longest] -= total
         return found
 
     def gradients(self, text: np.ndarray, places: np.ndarray) -> list[tuple]:
         """Of the summed negative log-probabilities: for each of ``params``, the rows concerned and theirs."""
-        order = self._longest_first(text, places)
         stretch, found, hidden = self._hidden(text, places)
-        hidden, leaves = hidden[order], text[places[order]]
-        inputs, offsets, out, _ = self.params
-        turns, sums = self._first_forks(leaves, hidden)
-        first = -turns / (1 + np.exp(sums))
-        inner, nodes, errors = first @ out[-NEAR_ROOT:], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-        for at, turns, forks, sums in self._forks(leaves, hidden):
-            errors.append(-turns / (1 + np.exp(sums)))
+        leaves, (inputs, offsets, out, _) = text[places], self.params
+        order, ends, longest = self._orders(leaves)
+        by_branch, by_length = places[order] - places[0], places[longest] - places[0]
+        back, near = np.empty((len(order), WIDTH), found.dtype), np.zeros((len(self.shared), WIDTH + 1), found.dtype)
+        for part, layer, forks, vectors, turns, sums in self._near_forks(leaves[order], hidden.take(by_branch, axis=0), ends):
+            error = errors(sums, turns)
+            near[forks] += error.T @ layer
+            np.matmul(error, vectors[:, :-1], out=back[part])
+        shared = placed(back, by_branch, len(hidden))
+        layer, back = hidden.take(by_length, axis=0), np.zeros((len(longest), WIDTH), found.dtype)
+        nodes, deep = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for at, turns, forks, sums in self._deep_forks(leaves[longest], layer):
+            deep.append(errors(sums, turns))
             nodes.append(at)
-            forks *= errors[-1][:, None]
-            inner[: len(at)] += forks
-        around, shared = np.zeros_like(found), np.zeros((len(found) - 2 * GAP, WIDTH), np.float32)
-        shared[places[order] - places[0]] = inner * (1 - hidden**2)
+            forks *= deep[-1][:, None]
+            back[: len(at)] += forks
+        shared += placed(back, by_length, len(hidden))
+        shared *= 1 - hidden * hidden
+        around, moved = np.zeros_like(found), np.empty_like(shared)
         for k, offset in zip(AROUND, offsets):
-            around[GAP + k : len(found) - GAP + k] += shared * offset
+            around[GAP + k : len(found) - GAP + k] += np.multiply(shared, offset, out=moved)
         moved = [np.einsum("nd,nd->d", shared, found[GAP + k : len(found) - GAP + k]) for k in AROUND]
-        error, turned = np.concatenate(errors), np.empty(sum(map(len, nodes)))
+        error, turned = np.concatenate(deep), np.empty(sum(map(len, nodes)))
 
         def spread() -> Iterator[np.ndarray]:
-            for column in hidden.T.copy():
+            for column in layer.T.copy():
                 np.concatenate([column[: len(at)] for at in nodes], out=turned)
                 yield np.multiply(turned, error, out=turned)
             yield error
 
         forks, sums = row_sums(np.concatenate(nodes), spread(), len(out))
-        forks = np.append(forks, np.arange(len(out) - NEAR_ROOT, len(out)))
-        sums = np.vstack((sums, np.column_stack((first.T @ hidden, first.sum(0)))))
+        forks, sums = np.concatenate((self.shared, forks)), np.vstack((near, sums))
         return [
             row_sums(stretch, around.T, len(inputs)),
             (slice(None), np.stack(moved)),
-            (forks, sums[:, :-1]),
+            (forks, np.ascontiguousarray(sums[:, :-1])),
             (forks, sums[:, -1]),
         ]
 
 
+def losses(sums: np.ndarray) -> np.ndarray:
+    """Negative log-probabilities of the right turns, at most 30 each, given how clearly the network takes them."""
+    if sums.min(initial=0) < -30:
+        sums = np.maximum(sums, -30)
+    found = np.negative(sums)
+    np.exp(found, out=found)
+    found += 1
+    return np.log(found, out=found)
+
+
+def errors(sums: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Slopes of ``losses`` before the turns were applied: their logistic function, by way of the faster ``tanh``."""
+    found = sums * 0.5
+    np.tanh(found, out=found)
+    found -= 1
+    found *= 0.5
+    found *= turns
+    return found
+
+
+def placed(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """``rows`` at their ``places`` among ``size``, the others being 0."""
+    source = np.full(size, len(rows))
+    source[places] = np.arange(len(rows))
+    return np.vstack((rows, np.zeros_like(rows, shape=(1, rows.shape[1])))).take(source, axis=0)
+
+
 def row_sums(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``size`` rows occur in ``rows``, and for each of them the sums of ``columns``."""
     place = np.zeros(size, np.int64)
@@ -197,6 +265,23 @@ def row_sums(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> tupl
     return found, np.stack([np.bincount(rows, column, len(found)).astype(np.float32) for column in columns], 1)
 
 
+def descend(param: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, slopes: np.ndarray, rate: float) -> None:
+    """Move ``rows`` of ``param`` down their ``slopes``, the less the larger the sum of their ``squares`` so far."""
+    total = slopes * slopes
+    total += whole_rows(squares)[rows].view(total.dtype).reshape(total.shape)
+    whole_rows(squares)[rows] = whole_rows(total)
+    step = np.sqrt(total, out=total)
+    np.divide(slopes, step, out=step)
+    step *= -rate
+    step += whole_rows(param)[rows].view(step.dtype).reshape(step.shape)
+    whole_rows(param)[rows] = whole_rows(step)
+
+
+def whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view of ``values`` with each row as one value, which NumPy picks and sets much faster than many short rows."""
+    return values.view(f"V{values.strides[0]}").ravel() if values.ndim > 1 else values
+
+
 @dataclass
 class Model:
     """A trained network and the counts ``word, n`` of all words."""
@@ -253,8 +338,7 @@ def train(documents: DataFrame, network: Network, n_words: int, rate: float = 0.
                     for at in rng.permutation(np.arange(0, len(places), size)):
                         found = local.gradients(text, places[at : at + size])
                         for p, s, (rows, g) in zip(local.params, squares, found):
-                            s[rows] = total = s[rows] + g * g
-                            p[rows] -= rate * g / np.sqrt(total)
+                            descend(p, s, rows, g, rate)
             change = np.concatenate([(p - b).ravel() for p, b in zip(local.params, before)])
             local.params = before
             part = TaskContext.get().partitionId() // TASKS

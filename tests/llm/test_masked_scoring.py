@@ -94,6 +94,13 @@ def test_gradients_equal_small_differences():
             assert np.isclose(full[place], (sums[0] - sums[1]) / 2e-4, atol=2e-3)
 
 
+def test_most_forks_are_worked_out_for_many_words_together():
+    counts = 2_000_000 // np.arange(10, 20_010)
+    network = Network(np.arange(len(counts)), counts, np.full(ENDINGS, 500))
+    alone, all_forks = (np.average(steps[: len(counts)], weights=counts) for steps in (network.deep, network.lengths))
+    assert alone < all_forks / 4
+
+
 def test_odd_inputs(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     (row,) = score_documents(spark.createDataFrame([(None, None, 5)], "doc_id long, text string, n_words int")).collect()
